@@ -11,7 +11,7 @@ from carestar.jobs.common import loaded_warehouse
 from carestar.operators.graph import connected_components
 from carestar.plans import analysis as A
 from carestar.plans.cleaning import ACTIVITY_SENTINELS
-from carestar.session import scratch_path
+from carestar.session import stager
 from carestar.sources.feeds import ACTIVITY, SURVEY, TIMESHEET, read_export_log, read_feed
 
 
@@ -45,17 +45,6 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _stager(spark: SparkSession, purpose: str):
-    root = scratch_path(spark, purpose)
-
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    return stage
-
-
 def phone_key(c) -> F.Column:
     """The digits of a phone cell, kept only when there are exactly ten."""
     digits = F.regexp_replace(c, r"[^0-9]", "")
@@ -69,7 +58,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         X.person_key("e_mail", X.PLACEHOLDER_EMAILS).alias("node"), phone_key(X.null_tokens("phone_number")).alias("hub"),
     ).where(F.col("node").isNotNull())
     edges = rows.where(F.col("hub").isNotNull())
-    comps = connected_components(rows.select("node"), edges, _stager(spark, "clusters"))
+    comps = connected_components(rows.select("node"), edges, stager(spark, "clusters"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("email_key"), F.col("component").alias("cluster_id"), "cluster_size")

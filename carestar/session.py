@@ -56,3 +56,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stager(spark: SparkSession, purpose: str):
+    """A function that writes a DataFrame under a new shared folder and reads it back.
+
+    Used to cut long lineages and to materialize a scan that is read twice.
+    """
+    root = scratch_path(spark, purpose)
+    counter = iter(range(1 << 30))
+
+    def stage(df, name: str | None = None):
+        path = os.path.join(root, name or f"part-{next(counter)}")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return stage
