@@ -110,9 +110,12 @@ def parse_timestamp(c: Column | str, layout: str = MDY_HMS) -> Column:
     """
     pattern = _LAYOUTS[layout]
     c = _col(c)
+    # One match checks the shape; one split then yields every field (two passes per
+    # cell rather than one extraction per field).
+    fields = F.split(c, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
+        return F.get(fields, i - 1).try_cast("int")
 
     ok = c.rlike(pattern)
     month, day, year = part(1), part(2), part(3)
@@ -124,7 +127,7 @@ def parse_timestamp(c: Column | str, layout: str = MDY_HMS) -> Column:
         valid = (minute < 60) & (second < 60)
         if layout == MDY_12H:
             valid = valid & (hour >= 1) & (hour <= 12)
-            pm = F.regexp_extract(c, pattern, 7) == F.lit("PM")
+            pm = F.get(fields, 6) == F.lit("PM")
             hour = (hour % 12) + F.when(pm, 12).otherwise(0)
         else:
             valid = valid & (hour < 24)

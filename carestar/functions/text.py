@@ -21,25 +21,47 @@ NULL_TOKENS = (
 # Placeholder email that survey respondents give to stay anonymous.
 PLACEHOLDER_EMAILS = ("none@none.com",)
 
-# Unicode white space plus the file/group/record/unit separators U+001C-U+001F,
-# which is exactly what Python's str.strip removes.
-_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-_STRIP_PATTERN = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+# Unicode white space plus the file/group/record/unit separators U+001C-U+001F: the
+# characters Python's str.strip removes, in code point order.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_in(c: Column | str, values: Iterable[str]) -> Column:
+    """``c IN (values)`` for text values.
+
+    For a column name the test is stated as one SQL expression, which builds in a
+    single call instead of one per value; the plan is the same either way.
+    """
+    values = tuple(values)
+    if isinstance(c, str):
+        quoted = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"{quoted} IN ({', '.join(_sql_string(v) for v in values)})")
+    return c.isin(*values)
+
+
 def null_tokens(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Null where the whole cell is a missing-value token."""
-    c = _col(c)
-    return F.when(~c.isin(*tokens), c)
+    return F.when(~is_in(c, tokens), _col(c))
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space, never inner spaces."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space, never inner spaces.
+
+    A character-set trim, not a regular expression: it runs on every key cell.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:

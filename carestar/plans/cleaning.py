@@ -61,7 +61,7 @@ def null_token_cells(raw: DataFrame, columns) -> list[Column]:
 
 
 def sentinel_cells(raw: DataFrame, columns) -> list[Column]:
-    return [F.when(~F.col(c).isin(*ACTIVITY_SENTINELS), F.col(c)).alias(c) for c in columns]
+    return [F.when(~X.is_in(c, ACTIVITY_SENTINELS), F.col(c)).alias(c) for c in columns]
 
 
 def number_overflow(cell: Column, precision: int, scale: int) -> Column:

@@ -104,9 +104,22 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that comes in fewer splits than the cluster has task slots.
+
+    Cleaning is CPU-bound text parsing, so an export stored as one large file (one row
+    group is one split) would otherwise be parsed by a single task. A scan of many files
+    already has enough splits and is returned as it is, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """One raw feed with its declared all-text schema."""
-    return spark.read.schema(feed_schema(feed)).parquet(table_path(data_dir, FEED_TABLES[feed]))
+    """One raw feed with its declared all-text schema, spread over the task slots."""
+    return spread(spark.read.schema(feed_schema(feed)).parquet(table_path(data_dir, FEED_TABLES[feed])))
 
 
 def read_prior_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
