@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions import parse as P
+from carestar.functions import sql as S
 from carestar.functions import text as X
 from carestar.plans import cleaning as C
 from carestar.sources.feeds import (
     ACTIVITY,
     ACTIVITY_COLUMNS,
     EXPORT_LOG,
+    FEED_COLUMNS,
     FEED_TABLES,
     PRIOR_ORGANIZATIONS,
     PRIOR_PROFILES,
@@ -275,3 +277,165 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             "feed", "export_id", "record_no", "v.column_name", "v.rule")
         out = v if out is None else out.unionByName(v)
     return out
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the raw tables by name. They
+# restate each rule independently (see carestar.functions.sql) and serve as tests.
+
+def _select(table: str, *exprs: str, where: str = "") -> str:
+    sql = f"SELECT {', '.join(exprs)} FROM {table}"
+    return f"{sql} WHERE {where}" if where else sql
+
+
+_A, _S, _T = "activity_records", "survey_responses", "timesheet_entries"
+
+NORMALIZED_KEYS_SQL = _select(
+    _A, "record_no", f"{S.email_key(S.q('e_mail'))} AS email_key",
+    f"{S.strip(S.null_tokens(S.q('organization_affiliation')))} AS org_key",
+)
+
+BLANK_KEYS_AS_NULL_SQL = _select(_A, "record_no", f"{S.person_key(S.q('e_mail'))} AS email_key")
+
+PLACEHOLDER_KEYS_AS_NULL_SQL = _select(
+    _S, "record_no", f"{S.person_key(S.q('email_address'), X.PLACEHOLDER_EMAILS)} AS email_key"
+)
+
+_NAME = S.null_tokens(S.q("name"))
+SPLIT_NAMES_SQL = _select(
+    _S, "record_no",
+    f"CASE WHEN strpos({_NAME}, ' ') > 0 THEN substr({_NAME}, 1, strpos({_NAME}, ' ') - 1) ELSE {_NAME} END AS first_name",
+    f"CASE WHEN strpos({_NAME}, ' ') > 0 THEN substr({_NAME}, strpos({_NAME}, ' ') + 1) END AS last_name",
+)
+
+SURVEY_BOOLEANS_SQL = _select(
+    _S, "record_no",
+    *[f"{S.boolean(S.q(c), 'yes', 'no')} AS {c}" for c in ("provider_expectations", "outreach_support", "survey_interest")],
+    f"{S.boolean(S.q('clinical_trial_interest'), 'maybe', 'not interested')} AS clinical_trial_interest",
+)
+
+CONTINUATION_BOOLEAN_SQL = _select(
+    _A, "record_no", f"{S.boolean(S.q('interested_in_continuing'), 'Yes', 'No', case_sensitive=True)} AS interested_in_continuing"
+)
+
+UNKNOWN_FILLED_SQL = _select(
+    _T, "record_no",
+    *[f"coalesce({S.null_tokens(S.q(c))}, 'Unknown') AS {c}" for c in ("approved_by", "people_engaged")],
+)
+
+
+def _list_sql(column: str) -> str:
+    cell = S.null_tokens(S.q(column))
+    return f"CASE WHEN {cell} IS NULL THEN []::VARCHAR[] ELSE list_transform(string_split({cell}, ','), lambda x: {S.strip('x')}) END"
+
+
+SPLIT_LISTS_SQL = _select(_T, "record_no", f"{_list_sql('tags')} AS tags", f"{_list_sql('collaborated_entity')} AS entities")
+
+SENTINELS_AS_NULL_SQL = _select(
+    _A, "record_no", "export_id",
+    *[f"CASE WHEN {S.q(c)} IN {S.in_list(C.ACTIVITY_SENTINELS)} THEN NULL ELSE {S.q(c)} END AS {S.q(c)}" for c in ACTIVITY_COLUMNS],
+)
+
+WITHOUT_PERSONAL_COLUMNS_SQL = _select(
+    _A, "* EXCLUDE (" + ", ".join(S.q(c) for c in (*PERSONAL_ACTIVITY_COLUMNS, "export_id")) + ")"
+)
+
+RECORDS_WITH_ORGANIZATION_SQL = _select(
+    _A, "record_no", "organization_affiliation", where=f"{S.null_tokens(S.q('organization_affiliation'))} IS NOT NULL"
+)
+
+STORED_TIMESHEET_COLUMNS_SQL = _select(_T, "* EXCLUDE (" + ", ".join(S.q(c) for c in UNSTORED_TIMESHEET_COLUMNS) + ")")
+
+
+def _ts(column: str, layout) -> str:
+    return S.timestamp(S.null_tokens(S.q(column)), *layout)
+
+
+ACTIVITY_DATES_SQL = _select(
+    _A, "record_no", f"{_ts('timestamp', S.MDY_HMS)} AS {S.q('timestamp')}",
+    f"CAST({_ts('date_of_activity', S.MDY)} AS DATE) AS date_of_activity",
+    f"({S.null_tokens(S.q('timestamp'))} IS NOT NULL AND {_ts('timestamp', S.MDY_HMS)} IS NULL) "
+    f"OR ({S.null_tokens(S.q('date_of_activity'))} IS NOT NULL AND {_ts('date_of_activity', S.MDY)} IS NULL) AS violation",
+)
+
+PREVIOUS_VISIT_SQL = _select(_S, "record_no", f"{_ts('date_previous_doctor_visit', S.MDY)} AS date_previous_doctor_visit")
+
+
+def _pair(date: str, time: str) -> str:
+    joined = f"({S.null_tokens(S.q(date))} || ' ' || {S.null_tokens(S.q(time))})"
+    return S.timestamp(joined, *S.MDY_12H)
+
+
+ENTRY_TIMESTAMPS_SQL = _select(
+    _T, "record_no", f"{_pair('start_date', 'start_time')} AS start_datetime",
+    f"{_pair('end_date', 'end_time')} AS end_datetime",
+    f"{_pair('start_date', 'start_time')} IS NULL OR {_pair('end_date', 'end_time')} IS NULL AS violation",
+)
+
+ACTIVITY_NUMBERS_SQL = _select(_A, "record_no", *[f"{S.number(S.q(c))} AS {c}" for c in NUMBER_COLUMNS])
+
+RATINGS_SQL = _select(
+    _S, "record_no", *[f"{S.int_exact(S.q(c))} AS {c}" for c in C.RATINGS],
+    "greatest(" + ", ".join(S.int_violation(S.q(c)) for c in C.RATINGS) + ") AS violation",
+)
+
+TRUNCATED_AGE_SQL = _select(
+    _A, "record_no",
+    f"{S.truncate_int(f'(CASE WHEN age IN {S.in_list(C.ACTIVITY_SENTINELS)} THEN NULL ELSE age END)')} AS age",
+)
+
+
+def _null_token_counts(feed: str) -> str:
+    table = FEED_TABLES[feed]
+    parts = [
+        f"SELECT {S.lit(table)} AS table_name, {S.lit(c)} AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {S.null_tokens(S.q(c))} IS NULL) AS BIGINT) AS null_cells FROM {table}"
+        for c in FEED_COLUMNS[feed]
+    ]
+    return " UNION ALL ".join(parts)
+
+
+NULL_TOKEN_COUNTS_SQL = " UNION ALL ".join(_null_token_counts(f) for f in (TIMESHEET, ACTIVITY, SURVEY))
+
+SURVEY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, {S.lit(c)} AS column_name, {S.lit(t)} AS data_type, "
+    f"CAST(count({S.q(c)}) AS BIGINT) AS non_null, CAST(count(*) AS BIGINT) AS rows FROM {_S}"
+    for i, (c, t) in enumerate([("record_no", "bigint"), ("export_id", "bigint")] + [(c, "string") for c in FEED_COLUMNS[SURVEY]])
+)
+
+TABLE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT {S.lit(t)} AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in (_T, _A, _S, PRIOR_PROFILES, PRIOR_ORGANIZATIONS, EXPORT_LOG)
+)
+
+_RESPONSE_TS = _ts("timestamp", S.MDY_HMS)
+MISSING_REQUIRED_SQL = (
+    f"SELECT record_no, 'timestamp' AS column_name FROM {_S} WHERE {_RESPONSE_TS} IS NULL "
+    f"UNION ALL SELECT record_no, 'survey_interest' AS column_name FROM {_S} "
+    f"WHERE {S.boolean(S.null_tokens(S.q('survey_interest')), 'yes', 'no')} IS NULL"
+)
+
+REFERENCE_SQL = {
+    "normalize_key": NORMALIZED_KEYS_SQL,
+    "blank_key_to_null": BLANK_KEYS_AS_NULL_SQL,
+    "placeholder_key_to_null": PLACEHOLDER_KEYS_AS_NULL_SQL,
+    "split_name": SPLIT_NAMES_SQL,
+    "map_boolean": SURVEY_BOOLEANS_SQL,
+    "map_boolean_exact": CONTINUATION_BOOLEAN_SQL,
+    "fill_unknown": UNKNOWN_FILLED_SQL,
+    "split_list": SPLIT_LISTS_SQL,
+    "sentinels_to_null": SENTINELS_AS_NULL_SQL,
+    "strip_personal_columns": WITHOUT_PERSONAL_COLUMNS_SQL,
+    "drop_null_rows": RECORDS_WITH_ORGANIZATION_SQL,
+    "project_columns": STORED_TIMESHEET_COLUMNS_SQL,
+    "parse_timestamp": ACTIVITY_DATES_SQL,
+    "try_parse_timestamp": PREVIOUS_VISIT_SQL,
+    "combine_date_time": ENTRY_TIMESTAMPS_SQL,
+    "to_number": ACTIVITY_NUMBERS_SQL,
+    "to_nullable_int": RATINGS_SQL,
+    "truncate_to_int": TRUNCATED_AGE_SQL,
+    "csv_null_tokens": NULL_TOKEN_COUNTS_SQL,
+    "column_profile": SURVEY_COLUMN_PROFILE_SQL,
+    "row_count": TABLE_ROWS_SQL,
+    "check_not_null": MISSING_REQUIRED_SQL,
+}

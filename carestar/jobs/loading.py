@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions import sql as S
 from carestar.functions import text as X
 from carestar.jobs.common import REPORT_LOAD_TIME, fresh_warehouse, loaded_warehouse
 from carestar.operators.dimensions import (
@@ -237,3 +238,20 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     from carestar.session import scratch_path
 
     return append_exports(read_feed(spark, data_dir, SURVEY), scratch_path(spark, "survey-appends"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what some jobs above return, over the raw tables by name; tests.
+
+REPEATED_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT {S.lit(t)} AS table_name, {S.lit(k)} AS key_column, {e} AS key_value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences FROM {t} WHERE {e} IS NOT NULL GROUP BY {e} HAVING count(*) > 1"
+    for t, k, e in (
+        ("prior_profiles", "profile_id", "CAST(profile_id AS VARCHAR)"), ("prior_profiles", "email", "email"),
+        ("prior_organizations", "org_id", "CAST(org_id AS VARCHAR)"), ("prior_organizations", "org_name", "lower(org_name)"),
+    )
+)
+
+REFERENCE_SQL = {
+    "check_unique": REPEATED_KEYS_SQL,
+}

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used as tests.
 
-Each constant reads the raw tables by their names and computes the same result as
-the Spark job of the same name, written independently and set-at-a-time.
+Each statement reads the raw tables by their names and computes the same result as
+the Spark job of the same name, written independently and set-at-a-time. The
+statements live beside the jobs they check; this module gathers them.
 """
 
 from __future__ import annotations
@@ -9,4 +10,6 @@ from __future__ import annotations
 
 def queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
-    return {}
+    from carestar.jobs import cleaning, loading
+
+    return {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL}
