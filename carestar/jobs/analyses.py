@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions import parse as P
+from carestar.functions import sql as S
 from carestar.functions import text as X
 from carestar.jobs.common import loaded_warehouse
 from carestar.operators.graph import connected_components
 from carestar.plans import analysis as A
 from carestar.plans.cleaning import ACTIVITY_SENTINELS
 from carestar.session import stager
-from carestar.sources.feeds import ACTIVITY, SURVEY, TIMESHEET, read_export_log, read_feed
+from carestar.sources.feeds import (
+    ACTIVITY,
+    FEED_COLUMNS,
+    FEED_TABLES,
+    SURVEY,
+    TIMESHEET,
+    read_export_log,
+    read_feed,
+)
 
 
 def duplicate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +136,63 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_hours_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per staff member and month from the raw timesheet feed."""
     return A.staff_hours_by_month(read_feed(spark, data_dir, TIMESHEET))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what some jobs above return, over the raw tables by name; tests.
+
+def _cell_list(column: str) -> str:
+    cell = S.null_tokens(S.q(column))
+    return f"CASE WHEN {cell} IS NULL THEN []::VARCHAR[] ELSE list_transform(string_split({cell}, ','), lambda x: {S.strip('x')}) END"
+
+
+_ENTRY_TAGS = (
+    f"SELECT DISTINCT record_no, tag FROM (SELECT record_no, unnest({_cell_list('tags')}) AS tag "
+    f"FROM timesheet_entries) WHERE tag <> ''"
+)
+TAG_PAIRS_SQL = (
+    f"WITH d AS ({_ENTRY_TAGS}) SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS entries "
+    f"FROM d a JOIN d b ON a.record_no = b.record_no AND a.tag < b.tag GROUP BY a.tag, b.tag"
+)
+
+_START_DATE = S.timestamp(S.null_tokens(S.q("start_date")), r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%m/%d/%Y")
+STAFF_MONTH_HOURS_SQL = (
+    f"SELECT staff_email, month, count(*) AS entries, CAST(sum(hours) AS DECIMAL(38,2)) AS hours FROM ("
+    f"SELECT lower({S.strip(S.q('email'))}) AS staff_email, CAST(date_trunc('month', {_START_DATE}) AS DATE) AS month, "
+    f"{S.number(S.null_tokens(S.q('duration_decimal')))} AS hours FROM timesheet_entries"
+    f") WHERE month IS NOT NULL AND hours IS NOT NULL GROUP BY staff_email, month"
+)
+
+
+def _copies(table: str, feed: str, columns) -> str:
+    content = ", ".join(S.q(c) for c in columns)
+    return (
+        f"SELECT {S.lit(feed)} AS feed, record_no, export_id, first_record_no FROM ("
+        f"SELECT record_no, export_id, min(record_no) OVER (PARTITION BY {content}) AS first_record_no FROM {table}"
+        f") WHERE record_no > first_record_no"
+    )
+
+
+REPEATED_RECORDS_SQL = " UNION ALL ".join(
+    _copies(FEED_TABLES[f], f, FEED_COLUMNS[f]) for f in (TIMESHEET, ACTIVITY, SURVEY)
+)
+
+_EVENT_DATES = {
+    TIMESHEET: f"CAST({_START_DATE} AS DATE)",
+    ACTIVITY: f"CAST({S.timestamp(S.null_tokens(S.q('date_of_activity')), *S.MDY)} AS DATE)",
+    SURVEY: f"CAST({S.timestamp(S.null_tokens(S.q('timestamp')), *S.MDY_HMS)} AS DATE)",
+}
+LATE_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT {S.lit(f)} AS feed, e.record_no, e.export_id, e.event_date, "
+    f"CAST(date_diff('day', e.event_date, x.period_start) AS INTEGER) AS days_late FROM "
+    f"(SELECT record_no, export_id, {_EVENT_DATES[f]} AS event_date FROM {FEED_TABLES[f]}) e "
+    f"JOIN export_log x ON e.export_id = x.export_id WHERE e.event_date < x.period_start"
+    for f in (TIMESHEET, ACTIVITY, SURVEY)
+)
+
+REFERENCE_SQL = {
+    "tag_cooccurrence": TAG_PAIRS_SQL,
+    "staff_hours_by_month": STAFF_MONTH_HOURS_SQL,
+    "duplicate_feed_records": REPEATED_RECORDS_SQL,
+    "late_arrivals": LATE_RECORDS_SQL,
+}

@@ -252,6 +252,40 @@ REPEATED_KEYS_SQL = " UNION ALL ".join(
     )
 )
 
+def _cell_list(column: str) -> str:
+    cell = S.null_tokens(S.q(column))
+    return f"CASE WHEN {cell} IS NULL THEN []::VARCHAR[] ELSE list_transform(string_split({cell}, ','), lambda x: {S.strip('x')}) END"
+
+
+TAG_BRIDGE_SQL = (
+    f"SELECT record_no, position, tag FROM (SELECT record_no, "
+    f"unnest(generate_series(0, len({_cell_list('tags')}) - 1)) AS position, unnest({_cell_list('tags')}) AS tag "
+    f"FROM timesheet_entries) WHERE tag IS NOT NULL"
+)
+
+_ENTITY_ITEMS = (
+    f"SELECT record_no, position, name FROM (SELECT record_no, "
+    f"unnest(generate_series(0, len({_cell_list('collaborated_entity')}) - 1)) AS position, "
+    f"unnest({_cell_list('collaborated_entity')}) AS name FROM timesheet_entries) WHERE name <> ''"
+)
+FIRST_SEEN_ORGANIZATIONS_SQL = (
+    f"SELECT item, first_record_no, first_position, "
+    f"CAST(row_number() OVER (ORDER BY first_record_no, first_position) AS BIGINT) AS rank FROM ("
+    f"SELECT name AS item, record_no AS first_record_no, position AS first_position, "
+    f"row_number() OVER (PARTITION BY name ORDER BY record_no, position) AS rn FROM ({_ENTITY_ITEMS})"
+    f") WHERE rn = 1"
+)
+
+_AFFILIATION = f"nullif({S.strip(S.null_tokens(S.q('organization_affiliation')))}, '')"
+STORED_ORGANIZATION_KEYS_SQL = (
+    f"SELECT k.org_key, o.org_id FROM (SELECT DISTINCT {_AFFILIATION} AS org_key FROM activity_records "
+    f"WHERE {_AFFILIATION} IS NOT NULL) k JOIN (SELECT lower(org_name) AS m, min(org_id) AS org_id "
+    f"FROM prior_organizations GROUP BY lower(org_name)) o ON lower(k.org_key) = o.m"
+)
+
 REFERENCE_SQL = {
     "check_unique": REPEATED_KEYS_SQL,
+    "value_bridge": TAG_BRIDGE_SQL,
+    "distinct_first_seen": FIRST_SEEN_ORGANIZATIONS_SQL,
+    "table_lookup": STORED_ORGANIZATION_KEYS_SQL,
 }

@@ -10,13 +10,14 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from carestar.jobs import cleaning, loading
+from carestar.jobs import analyses, cleaning, loading
 
 JOBS = {
     **{name: getattr(cleaning, name) for name in cleaning.REFERENCE_SQL},
     **{name: getattr(loading, name) for name in loading.REFERENCE_SQL},
+    **{name: getattr(analyses, name) for name in analyses.REFERENCE_SQL},
 }
-SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL}
+SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL}
 
 
 def _norm(value):
