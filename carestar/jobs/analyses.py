@@ -133,6 +133,14 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.tag_cooccurrence(read_feed(spark, data_dir, TIMESHEET))
 
 
+def continuation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per participant: activities, newest continuation answer and the modelled score."""
+    from carestar.plans.propensity import continuation_propensity as score
+
+    wh = loaded_warehouse(spark, data_dir, feeds=(ACTIVITY,))
+    return score(wh.table("mim"), wh.table("profiles"))
+
+
 def staff_hours_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per staff member and month from the raw timesheet feed."""
     return A.staff_hours_by_month(read_feed(spark, data_dir, TIMESHEET))
