@@ -2,6 +2,11 @@
 
 Each job is one projection (or one aggregate) over a feed with the library's column
 functions, so it runs as a single scan in whole-stage generated code.
+
+Jobs that list offending cells unfold an array with ``explode_outer`` and drop the
+empty rows above it: for a plain ``explode`` the optimizer infers a non-empty-array
+filter and pushes it, with all the parsing it needs, below the repartition that
+spreads a single-split scan, so the parsing would run twice and once in one task.
 """
 
 from __future__ import annotations
@@ -251,7 +256,8 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
         C._violation(F.length(F.col(c)) > n, c, "too_long")
         for c, n in {**C.ACTIVITY_FACT_LIMITS, **C.PROFILE_TEXT_LIMITS}.items()
     ]
-    return clean.select("record_no", F.explode(C._violations(*problems)).alias("v")).select(
+    return clean.select("record_no", F.explode_outer(C._violations(*problems)).alias("v")).where(
+        F.col("v").isNotNull()).select(
         "record_no", F.col("v.column_name").alias("column_name"), F.col("v.rule").alias("problem")
     )
 
@@ -265,7 +271,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(ts.isNull(), F.lit("timestamp")),
         F.when(interest.isNull(), F.lit("survey_interest")),
     )
-    return s.select("record_no", F.explode(F.filter(missing, lambda x: x.isNotNull())).alias("column_name"))
+    return s.select("record_no", F.explode_outer(missing).alias("column_name")).where(F.col("column_name").isNotNull())
 
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,8 +279,8 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for feed in (TIMESHEET, ACTIVITY, SURVEY):
         clean = C.CLEANERS[feed](_feed(spark, data_dir, feed))
-        v = clean.select(F.lit(feed).alias("feed"), "export_id", "record_no", F.explode("violations").alias("v")).select(
-            "feed", "export_id", "record_no", "v.column_name", "v.rule")
+        v = clean.select(F.lit(feed).alias("feed"), "export_id", "record_no", F.explode_outer("violations").alias("v")).where(
+            F.col("v").isNotNull()).select("feed", "export_id", "record_no", "v.column_name", "v.rule")
         out = v if out is None else out.unionByName(v)
     return out
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestar.jobs.common import loaded_warehouse
 from carestar.plans import reports as R
-from carestar.sources.feeds import SURVEY, TIMESHEET
 
 
 def _facts(spark: SparkSession, data_dir: str):
@@ -40,8 +39,13 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linkage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linked and anonymous responses after the survey load alone."""
-    wh = loaded_warehouse(spark, data_dir, feeds=(SURVEY,))
+    """Linked and anonymous responses of the loaded survey fact.
+
+    The survey load gives every non-anonymous email a profile, so the counts are the
+    same whether the survey loads alone or after the other feeds; the full load, which
+    the other reports read too, is used.
+    """
+    wh = loaded_warehouse(spark, data_dir)
     return R.linkage_counts(wh.table("client_satisfaction"))
 
 
@@ -51,8 +55,8 @@ def cross_participation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def satisfaction_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly answer distribution of the seven rated survey questions."""
-    wh = loaded_warehouse(spark, data_dir, feeds=(SURVEY,))
+    """Monthly answer distribution of the seven rated survey questions (full load)."""
+    wh = loaded_warehouse(spark, data_dir)
     return R.satisfaction_trends(wh.table("client_satisfaction"))
 
 
@@ -63,8 +67,12 @@ def activity_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workforce_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff hours per organization, project and task, split evenly over organizations."""
-    wh = loaded_warehouse(spark, data_dir, feeds=(TIMESHEET,))
+    """Staff hours per organization, project and task, split evenly over organizations.
+
+    The timesheet load runs first in a full load, so its entries, links and organization
+    keys are those of the full load, which the other reports read too.
+    """
+    wh = loaded_warehouse(spark, data_dir)
     return R.workforce_allocation(wh.table("clockify_main"), wh.table("clockify_entities"), wh.table("organizations"))
 
 
