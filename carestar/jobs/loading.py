@@ -283,7 +283,83 @@ STORED_ORGANIZATION_KEYS_SQL = (
     f"FROM prior_organizations GROUP BY lower(org_name)) o ON lower(k.org_key) = o.m"
 )
 
+def _survey_load_sql() -> str:
+    """Accepted survey rows with ids, and the profiles the survey load leaves (as CTEs)."""
+    from carestar.plans.cleaning import RATINGS
+    from carestar.sources.feeds import SURVEY_COLUMNS
+
+    c = S.q
+    ts = S.timestamp(c("timestamp"), *S.MDY_HMS)
+    interest = c("survey_interest")
+    med = c("medical_needs_met")
+    is_bit = f"(lower({med}) IN ('yes', 'no', 'true', 'false') OR {S.is_number(med)})"
+    bad = " OR ".join([
+        f"{ts} IS NULL",
+        f"{interest} IS NULL OR lower({interest}) NOT IN ('yes', 'no')",
+        *[S.int_violation(c(r)) for r in RATINGS],
+        f"({med} IS NOT NULL AND NOT {is_bit})",
+    ])
+    cells = ", ".join(f"{S.null_tokens(c(col))} AS {c(col)}" for col in SURVEY_COLUMNS)
+    return (
+        f"raw AS (SELECT record_no, export_id, {cells} FROM survey_responses), "
+        f"checked AS (SELECT *, coalesce({bad}, false) AS bad FROM raw), "
+        f"accepted AS (SELECT * FROM checked WHERE export_id NOT IN (SELECT export_id FROM checked WHERE bad)), "
+        f"keyed AS (SELECT *, {S.person_key(c('email_address'), X.PLACEHOLDER_EMAILS)} AS k, "
+        f"CASE WHEN strpos(name, ' ') > 0 THEN substr(name, 1, strpos(name, ' ') - 1) ELSE name END AS fn, "
+        f"CASE WHEN strpos(name, ' ') > 0 THEN substr(name, strpos(name, ' ') + 1) END AS ln FROM accepted), "
+        f"stored AS (SELECT email AS k, min(profile_id) AS pid FROM prior_profiles GROUP BY email), "
+        f"firsts AS (SELECT k, fn, ln, record_no, row_number() OVER (PARTITION BY k ORDER BY record_no) AS rn "
+        f"FROM keyed WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM stored)), "
+        f"added AS (SELECT k, fn, ln, (SELECT coalesce(max(profile_id), 0) FROM prior_profiles) "
+        f"+ row_number() OVER (ORDER BY record_no) AS pid FROM firsts WHERE rn = 1), "
+        f"ids AS (SELECT k, pid FROM stored UNION ALL SELECT k, pid FROM added)"
+    )
+
+
+def _to_bit(col: str) -> str:
+    x = S.q(col)
+    v = S.number(x)
+    return (f"(CASE WHEN lower({x}) IN ('yes', 'true') THEN true WHEN lower({x}) IN ('no', 'false') THEN false "
+            f"WHEN {S.is_number(x)} THEN ({v} IS NULL OR {v} <> 0) END)")
+
+
+def _survey_fact_sql() -> str:
+    from carestar.plans.cleaning import RATINGS, SURVEY_NARRATIVES
+
+    c = S.q
+    ratings = {r: f"{S.int_exact(c(r))} AS {r}" for r in RATINGS}
+    narratives = dict(zip(RATINGS, SURVEY_NARRATIVES))
+    rating_cols = ", ".join(f"{ratings[r]}, {c(narratives[r])}" for r in RATINGS)
+    return (
+        f"WITH {_survey_load_sql()} "
+        f"SELECT CAST(row_number() OVER (ORDER BY record_no) AS BIGINT) AS response_id, ids.pid AS profile_id, "
+        f"{S.timestamp(c('timestamp'), *S.MDY_HMS)} AS {c('timestamp')}, "
+        f"{S.timestamp(c('date_previous_doctor_visit'), *S.MDY)} AS date_previous_doctor_visit, services_provided, "
+        f"{rating_cols}, overall_impression, {_to_bit('medical_needs_met')} AS medical_needs_met, "
+        f"{S.boolean(c('provider_expectations'), 'yes', 'no')} AS provider_expectations, medical_needs_met_narrative, "
+        f"{S.boolean(c('outreach_support'), 'yes', 'no')} AS outreach_support, outreach_support_narrative, "
+        f"grooming_program_member, exercise_program_member, "
+        f"{S.boolean(c('clinical_trial_interest'), 'maybe', 'not interested')} AS clinical_trial_interest, "
+        f"{S.boolean(c('survey_interest'), 'yes', 'no')} AS survey_interest "
+        f"FROM keyed LEFT JOIN ids USING (k)"
+    )
+
+
+# The satisfaction fact after loading every survey export, each all-or-nothing.
+SURVEY_FACT_SQL = _survey_fact_sql()
+
+# The person dimension after the survey load alone: stored rows as they were, plus one
+# minimal profile per unseen email with the names of its first response.
+SURVEY_PROFILES_SQL = (
+    f"WITH {_survey_load_sql()} "
+    f"SELECT profile_id, email, first_name, last_name, phone_number, age, gender, race, zip_code FROM prior_profiles "
+    f"UNION ALL SELECT pid, k, fn, ln, NULL, NULL, NULL, NULL, NULL FROM added"
+)
+
 REFERENCE_SQL = {
+    "load_survey_exports": SURVEY_FACT_SQL,
+    "load_survey": SURVEY_FACT_SQL,
+    "resolve_profiles": SURVEY_PROFILES_SQL,
     "check_unique": REPEATED_KEYS_SQL,
     "value_bridge": TAG_BRIDGE_SQL,
     "distinct_first_seen": FIRST_SEEN_ORGANIZATIONS_SQL,
