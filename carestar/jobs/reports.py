@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.jobs.common import loaded_warehouse
+from carestar.functions import sql as S
+from carestar.jobs.loading import SURVEY_FACT_SQL
 from carestar.plans import reports as R
 
 
@@ -82,6 +84,32 @@ def demographic_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.demographic_utilization(p, cs, m)
 
 
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what some reports return, built on the survey-load statement.
+
+LINKAGE_COUNTS_SQL = (
+    f"SELECT CAST(count(profile_id) AS BIGINT) AS linked_responses, "
+    f"CAST(count(*) - count(profile_id) AS BIGINT) AS anonymous_responses FROM ({SURVEY_FACT_SQL})"
+)
+
+_ANSWERS = " UNION ALL ".join(
+    f"SELECT month, {S.lit(q)} AS question, CAST({S.q(q)} AS VARCHAR) AS answer FROM f"
+    for q in R.SATISFACTION_QUESTIONS
+)
+SATISFACTION_TRENDS_SQL = (
+    f"WITH f AS (SELECT *, CAST(date_trunc('month', {S.q('timestamp')}) AS DATE) AS month FROM ({SURVEY_FACT_SQL})), "
+    f"a AS ({_ANSWERS}), c AS (SELECT month, question, answer, count(*) AS responses FROM a "
+    f"WHERE answer IS NOT NULL GROUP BY month, question, answer) "
+    f"SELECT month, question, answer, responses, "
+    f"responses / sum(responses) OVER (PARTITION BY month, question) AS share FROM c"
+)
+
+REFERENCE_SQL = {
+    "linkage_counts": LINKAGE_COUNTS_SQL,
+    "satisfaction_trends": SATISFACTION_TRENDS_SQL,
+}
+
+
 __all__ = [
     "cross_dataset_participants", "grouped_distinct_counts", "profile_fact_join", "table_counts",
     "linkage_counts", "cross_participation", "satisfaction_trends", "activity_outcomes",

@@ -10,6 +10,6 @@ from __future__ import annotations
 
 def queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
-    from carestar.jobs import analyses, cleaning, loading
+    from carestar.jobs import analyses, cleaning, loading, reports
 
-    return {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL}
+    return {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL, **reports.REFERENCE_SQL}

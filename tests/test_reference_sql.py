@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from carestar.jobs import analyses, cleaning, loading
+from carestar.jobs import analyses, cleaning, loading, reports
 
 # Jobs registered under a second name, and jobs whose function name differs.
 ALIASES = {"load_survey": "load_survey_exports", "resolve_profiles": "resolve_profiles_job"}
@@ -18,9 +18,10 @@ JOBS = {
     **{name: getattr(cleaning, name) for name in cleaning.REFERENCE_SQL},
     **{name: getattr(loading, name) for name in loading.REFERENCE_SQL if name not in ALIASES},
     **{name: getattr(analyses, name) for name in analyses.REFERENCE_SQL},
+    **{name: getattr(reports, name) for name in reports.REFERENCE_SQL},
 }
 JOBS["resolve_profiles"] = loading.resolve_profiles_job
-SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL}
+SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL, **reports.REFERENCE_SQL}
 
 
 def _norm(value):
