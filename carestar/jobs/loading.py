@@ -356,7 +356,63 @@ SURVEY_PROFILES_SQL = (
     f"UNION ALL SELECT pid, k, fn, ln, NULL, NULL, NULL, NULL, NULL FROM added"
 )
 
+def _activity_fact_sql() -> str:
+    from carestar.plans.cleaning import ACTIVITY_FACT_LIMITS, ACTIVITY_SENTINELS, VITALS
+    from carestar.sources.feeds import ACTIVITY_COLUMNS
+
+    c = S.q
+
+    def cell(col: str) -> str:
+        inner = S.null_tokens(c(col))
+        return f"(CASE WHEN {inner} IN {S.in_list(ACTIVITY_SENTINELS)} THEN NULL ELSE {inner} END)"
+
+    ts = S.timestamp(c("timestamp"), *S.MDY_HMS)
+    day = S.timestamp(c("date_of_activity"), *S.MDY)
+    overflow = [
+        f"({S.is_number(c(v))} AND ({S.number(c(v))} IS NULL OR abs(round({S.number(c(v))}, {sc})) >= {10 ** (p - sc)}))"
+        for v, (p, sc) in VITALS.items()
+    ]
+    bad = " OR ".join([
+        f"({c('timestamp')} IS NOT NULL AND {ts} IS NULL)",
+        f"({c('date_of_activity')} IS NOT NULL AND {day} IS NULL)",
+        *overflow,
+        *[f"length({c(t)}) > {n}" for t, n in ACTIVITY_FACT_LIMITS.items()],
+    ])
+    cells = ", ".join(f"{cell(col)} AS {c(col)}" for col in ACTIVITY_COLUMNS)
+    org = f"nullif({S.strip(c('organization_affiliation'))}, '')"
+    vitals = ", ".join(
+        f"TRY_CAST(round({S.number(c(v))}, {sc}) AS DECIMAL({p},{sc})) AS {v}" for v, (p, sc) in VITALS.items()
+    )
+    return (
+        f"WITH raw AS (SELECT record_no, export_id, {cells} FROM activity_records), "
+        f"checked AS (SELECT *, coalesce({bad}, false) AS bad FROM raw), "
+        f"accepted AS (SELECT *, {S.person_key(c('e_mail'))} AS k, {org} AS org FROM checked "
+        f"WHERE export_id NOT IN (SELECT export_id FROM checked WHERE bad)), "
+        f"stored AS (SELECT email AS k, min(profile_id) AS pid FROM prior_profiles GROUP BY email), "
+        f"new_people AS (SELECT k, min(record_no) AS first FROM accepted WHERE k IS NOT NULL "
+        f"AND k NOT IN (SELECT k FROM stored) GROUP BY k), "
+        f"people AS (SELECT k, pid FROM stored UNION ALL SELECT k, (SELECT coalesce(max(profile_id), 0) "
+        f"FROM prior_profiles) + row_number() OVER (ORDER BY first) FROM new_people), "
+        f"stored_orgs AS (SELECT lower(org_name) AS m, min(org_id) AS oid FROM prior_organizations GROUP BY lower(org_name)), "
+        f"new_orgs AS (SELECT lower(org) AS m, min(record_no) AS first FROM accepted WHERE org IS NOT NULL "
+        f"AND lower(org) NOT IN (SELECT m FROM stored_orgs) GROUP BY lower(org)), "
+        f"orgs AS (SELECT m, oid FROM stored_orgs UNION ALL SELECT m, (SELECT coalesce(max(org_id), 0) "
+        f"FROM prior_organizations) + row_number() OVER (ORDER BY first) FROM new_orgs) "
+        f"SELECT CAST(row_number() OVER (ORDER BY a.record_no) AS BIGINT) AS activity_id, p.pid AS profile_id, "
+        f"o.oid AS organization_id, {ts} AS {c('timestamp')}, CAST({day} AS DATE) AS date_of_activity, {vitals}, "
+        f"topics_of_interest, learning_outcome, "
+        f"{S.boolean(c('interested_in_continuing'), 'Yes', 'No', case_sensitive=True)} AS interested_in_continuing, "
+        f"program_enrollment, TIMESTAMP '{REPORT_LOAD_TIME:%Y-%m-%d %H:%M:%S}' AS created_date "
+        f"FROM accepted a LEFT JOIN people p ON a.k = p.k LEFT JOIN orgs o ON lower(a.org) = o.m"
+    )
+
+
+# The activity fact after loading every activity export, each all-or-nothing.
+ACTIVITY_FACT_SQL = _activity_fact_sql()
+
 REFERENCE_SQL = {
+    "load_activity_exports": ACTIVITY_FACT_SQL,
+    "load_activity": ACTIVITY_FACT_SQL,
     "load_survey_exports": SURVEY_FACT_SQL,
     "load_survey": SURVEY_FACT_SQL,
     "resolve_profiles": SURVEY_PROFILES_SQL,

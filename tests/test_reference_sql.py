@@ -13,7 +13,10 @@ import pytest
 from carestar.jobs import analyses, cleaning, loading, reports
 
 # Jobs registered under a second name, and jobs whose function name differs.
-ALIASES = {"load_survey": "load_survey_exports", "resolve_profiles": "resolve_profiles_job"}
+ALIASES = {
+    "load_survey": "load_survey_exports", "load_activity": "load_activity_exports",
+    "resolve_profiles": "resolve_profiles_job",
+}
 JOBS = {
     **{name: getattr(cleaning, name) for name in cleaning.REFERENCE_SQL},
     **{name: getattr(loading, name) for name in loading.REFERENCE_SQL if name not in ALIASES},
