@@ -356,7 +356,8 @@ SURVEY_PROFILES_SQL = (
     f"UNION ALL SELECT pid, k, fn, ln, NULL, NULL, NULL, NULL, NULL FROM added"
 )
 
-def _activity_fact_sql() -> str:
+def _activity_load_sql() -> tuple[str, str]:
+    """(CTEs of the accepted activity rows, people and organizations; fact SELECT)."""
     from carestar.plans.cleaning import ACTIVITY_FACT_LIMITS, ACTIVITY_SENTINELS, VITALS
     from carestar.sources.feeds import ACTIVITY_COLUMNS
 
@@ -383,8 +384,8 @@ def _activity_fact_sql() -> str:
     vitals = ", ".join(
         f"TRY_CAST(round({S.number(c(v))}, {sc}) AS DECIMAL({p},{sc})) AS {v}" for v, (p, sc) in VITALS.items()
     )
-    return (
-        f"WITH raw AS (SELECT record_no, export_id, {cells} FROM activity_records), "
+    ctes = (
+        f"raw AS (SELECT record_no, export_id, {cells} FROM activity_records), "
         f"checked AS (SELECT *, coalesce({bad}, false) AS bad FROM raw), "
         f"accepted AS (SELECT *, {S.person_key(c('e_mail'))} AS k, {org} AS org FROM checked "
         f"WHERE export_id NOT IN (SELECT export_id FROM checked WHERE bad)), "
@@ -397,7 +398,9 @@ def _activity_fact_sql() -> str:
         f"new_orgs AS (SELECT lower(org) AS m, min(record_no) AS first FROM accepted WHERE org IS NOT NULL "
         f"AND lower(org) NOT IN (SELECT m FROM stored_orgs) GROUP BY lower(org)), "
         f"orgs AS (SELECT m, oid FROM stored_orgs UNION ALL SELECT m, (SELECT coalesce(max(org_id), 0) "
-        f"FROM prior_organizations) + row_number() OVER (ORDER BY first) FROM new_orgs) "
+        f"FROM prior_organizations) + row_number() OVER (ORDER BY first) FROM new_orgs)"
+    )
+    fact = (
         f"SELECT CAST(row_number() OVER (ORDER BY a.record_no) AS BIGINT) AS activity_id, p.pid AS profile_id, "
         f"o.oid AS organization_id, {ts} AS {c('timestamp')}, CAST({day} AS DATE) AS date_of_activity, {vitals}, "
         f"topics_of_interest, learning_outcome, "
@@ -405,10 +408,34 @@ def _activity_fact_sql() -> str:
         f"program_enrollment, TIMESTAMP '{REPORT_LOAD_TIME:%Y-%m-%d %H:%M:%S}' AS created_date "
         f"FROM accepted a LEFT JOIN people p ON a.k = p.k LEFT JOIN orgs o ON lower(a.org) = o.m"
     )
+    return ctes, fact
+
+
+def _enriched_profiles_sql() -> str:
+    from carestar.operators.dimensions import PROFILE_ATTRIBUTES
+
+    ctes, _ = _activity_load_sql()
+    age = S.truncate_int(S.q("age"))
+    value = {a: (age if a == "age" else S.q(a)) for a in PROFILE_ATTRIBUTES}
+    newest = ", ".join(
+        f"arg_max({value[a]}, record_no) FILTER (WHERE {value[a]} IS NOT NULL) AS new_{a}" for a in PROFILE_ATTRIBUTES
+    )
+    merged = ", ".join(f"coalesce(n.new_{a}, s.{a}) AS {a}" for a in PROFILE_ATTRIBUTES)
+    added = ", ".join(f"n.new_{a}" for a in PROFILE_ATTRIBUTES)
+    return (
+        f"WITH {ctes}, newest AS (SELECT k, {newest} FROM accepted WHERE k IS NOT NULL GROUP BY k) "
+        f"SELECT s.profile_id, s.email, {merged} FROM prior_profiles s "
+        f"LEFT JOIN people p ON p.pid = s.profile_id LEFT JOIN newest n ON n.k = p.k "
+        f"UNION ALL SELECT p.pid, n.k, {added} FROM newest n JOIN new_people np ON np.k = n.k JOIN people p ON p.k = n.k"
+    )
 
 
 # The activity fact after loading every activity export, each all-or-nothing.
-ACTIVITY_FACT_SQL = _activity_fact_sql()
+ACTIVITY_FACT_SQL = "WITH {} {}".format(*_activity_load_sql())
+
+# The person dimension after the activity load alone: per email and attribute the
+# newest non-null value wins; unseen emails become profiles.
+ENRICHED_PROFILES_SQL = _enriched_profiles_sql()
 
 REFERENCE_SQL = {
     "load_activity_exports": ACTIVITY_FACT_SQL,
@@ -416,6 +443,7 @@ REFERENCE_SQL = {
     "load_survey_exports": SURVEY_FACT_SQL,
     "load_survey": SURVEY_FACT_SQL,
     "resolve_profiles": SURVEY_PROFILES_SQL,
+    "enrich_profiles": ENRICHED_PROFILES_SQL,
     "check_unique": REPEATED_KEYS_SQL,
     "value_bridge": TAG_BRIDGE_SQL,
     "distinct_first_seen": FIRST_SEEN_ORGANIZATIONS_SQL,

@@ -15,7 +15,7 @@ from carestar.jobs import analyses, cleaning, loading, reports
 # Jobs registered under a second name, and jobs whose function name differs.
 ALIASES = {
     "load_survey": "load_survey_exports", "load_activity": "load_activity_exports",
-    "resolve_profiles": "resolve_profiles_job",
+    "resolve_profiles": "resolve_profiles_job", "enrich_profiles": "enrich_profiles_job",
 }
 JOBS = {
     **{name: getattr(cleaning, name) for name in cleaning.REFERENCE_SQL},
@@ -24,6 +24,7 @@ JOBS = {
     **{name: getattr(reports, name) for name in reports.REFERENCE_SQL},
 }
 JOBS["resolve_profiles"] = loading.resolve_profiles_job
+JOBS["enrich_profiles"] = loading.enrich_profiles_job
 SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL, **reports.REFERENCE_SQL}
 
 
