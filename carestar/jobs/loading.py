@@ -430,6 +430,39 @@ def _enriched_profiles_sql() -> str:
     )
 
 
+def _timesheet_fact_sql() -> str:
+    from carestar.plans.cleaning import TIMESHEET_AMOUNTS
+    from carestar.sources.feeds import TIMESHEET_COLUMNS
+
+    c = S.q
+    cells = ", ".join(f"{S.null_tokens(c(col))} AS {c(col)}" for col in TIMESHEET_COLUMNS)
+
+    def pair(date: str, time: str) -> str:
+        return S.timestamp(f"({c(date)} || ' ' || {c(time)})", *S.MDY_12H)
+
+    bad = " OR ".join([
+        f"{pair('start_date', 'start_time')} IS NULL",
+        f"{pair('end_date', 'end_time')} IS NULL",
+        *[f"({c(a)} IS NOT NULL AND NOT {S.is_number(c(a))})" for a in TIMESHEET_AMOUNTS],
+        *[f"({S.is_number(c(a))} AND ({S.number(c(a))} IS NULL OR abs(round({S.number(c(a))}, 2)) >= 100000000))"
+          for a in TIMESHEET_AMOUNTS],
+    ])
+    amounts = ", ".join(f"TRY_CAST(round({S.number(c(a))}, 2) AS DECIMAL(10,2)) AS {a}" for a in TIMESHEET_AMOUNTS)
+    return (
+        f"WITH raw AS (SELECT record_no, export_id, {cells} FROM timesheet_entries), "
+        f"checked AS (SELECT *, coalesce({bad}, false) AS bad FROM raw) "
+        f"SELECT CAST(row_number() OVER (ORDER BY record_no) AS BIGINT) AS id, project, description, task, {c('group')}, "
+        f"{S.boolean(c('billable'), 'yes', 'no')} AS billable, {S.boolean(c('invoiced'), 'yes', 'no')} AS invoiced, "
+        f"{amounts}, {S.boolean(c('approval'), 'approved', 'unapproved')} AS approval, "
+        f"coalesce(approved_by, 'Unknown') AS approved_by, coalesce(people_engaged, 'Unknown') AS people_engaged, "
+        f"{pair('start_date', 'start_time')} AS start_datetime, {pair('end_date', 'end_time')} AS end_datetime "
+        f"FROM checked WHERE export_id NOT IN (SELECT export_id FROM checked WHERE bad)"
+    )
+
+
+# The time-entry fact after loading every timesheet export, each all-or-nothing.
+TIMESHEET_FACT_SQL = _timesheet_fact_sql()
+
 # The activity fact after loading every activity export, each all-or-nothing.
 ACTIVITY_FACT_SQL = "WITH {} {}".format(*_activity_load_sql())
 
@@ -438,6 +471,8 @@ ACTIVITY_FACT_SQL = "WITH {} {}".format(*_activity_load_sql())
 ENRICHED_PROFILES_SQL = _enriched_profiles_sql()
 
 REFERENCE_SQL = {
+    "load_timesheet_exports": TIMESHEET_FACT_SQL,
+    "load_timesheet": TIMESHEET_FACT_SQL,
     "load_activity_exports": ACTIVITY_FACT_SQL,
     "load_activity": ACTIVITY_FACT_SQL,
     "load_survey_exports": SURVEY_FACT_SQL,
