@@ -448,23 +448,32 @@ def _timesheet_fact_sql() -> str:
           for a in TIMESHEET_AMOUNTS],
     ])
     amounts = ", ".join(f"TRY_CAST(round({S.number(c(a))}, 2) AS DECIMAL(10,2)) AS {a}" for a in TIMESHEET_AMOUNTS)
-    return (
-        f"WITH raw AS (SELECT record_no, export_id, {cells} FROM timesheet_entries), "
-        f"checked AS (SELECT *, coalesce({bad}, false) AS bad FROM raw) "
+    ctes = (
+        f"raw AS (SELECT record_no, export_id, {cells} FROM timesheet_entries), "
+        f"checked AS (SELECT *, coalesce({bad}, false) AS bad FROM raw), "
+        f"accepted AS (SELECT * FROM checked WHERE export_id NOT IN (SELECT export_id FROM checked WHERE bad))"
+    )
+    fact = (
         f"SELECT CAST(row_number() OVER (ORDER BY record_no) AS BIGINT) AS id, project, description, task, {c('group')}, "
         f"{S.boolean(c('billable'), 'yes', 'no')} AS billable, {S.boolean(c('invoiced'), 'yes', 'no')} AS invoiced, "
         f"{amounts}, {S.boolean(c('approval'), 'approved', 'unapproved')} AS approval, "
         f"coalesce(approved_by, 'Unknown') AS approved_by, coalesce(people_engaged, 'Unknown') AS people_engaged, "
         f"{pair('start_date', 'start_time')} AS start_datetime, {pair('end_date', 'end_time')} AS end_datetime "
-        f"FROM checked WHERE export_id NOT IN (SELECT export_id FROM checked WHERE bad)"
+        f"FROM accepted"
     )
+    return ctes, fact
+
 
+# CTEs naming the accepted rows of each feed's load ("accepted"; survey rows as "keyed").
+TIMESHEET_LOAD_CTES, _TIMESHEET_FACT = _timesheet_fact_sql()
 
 # The time-entry fact after loading every timesheet export, each all-or-nothing.
-TIMESHEET_FACT_SQL = _timesheet_fact_sql()
+TIMESHEET_FACT_SQL = f"WITH {TIMESHEET_LOAD_CTES} {_TIMESHEET_FACT}"
 
 # The activity fact after loading every activity export, each all-or-nothing.
-ACTIVITY_FACT_SQL = "WITH {} {}".format(*_activity_load_sql())
+ACTIVITY_LOAD_CTES, _ACTIVITY_FACT = _activity_load_sql()
+ACTIVITY_FACT_SQL = f"WITH {ACTIVITY_LOAD_CTES} {_ACTIVITY_FACT}"
+SURVEY_LOAD_CTES = _survey_load_sql()
 
 # The person dimension after the activity load alone: per email and attribute the
 # newest non-null value wins; unseen emails become profiles.

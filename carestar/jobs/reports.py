@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestar.jobs.common import loaded_warehouse
 from carestar.functions import sql as S
-from carestar.jobs.loading import SURVEY_FACT_SQL
+from carestar.jobs.loading import (
+    ACTIVITY_LOAD_CTES,
+    ENRICHED_PROFILES_SQL,
+    SURVEY_FACT_SQL,
+    SURVEY_LOAD_CTES,
+    TIMESHEET_LOAD_CTES,
+)
 from carestar.plans import reports as R
 
 
@@ -104,7 +110,65 @@ SATISFACTION_TRENDS_SQL = (
     f"responses / sum(responses) OVER (PARTITION BY month, question) AS share FROM c"
 )
 
+# Per person key after a full load: survey and activity rows, and the names the person
+# dimension holds (the activity load enriches first; the survey adds unseen emails).
+_FULL_LOAD_PEOPLE = (
+    f"ep AS ({ENRICHED_PROFILES_SQL}), "
+    f"sv AS (WITH {SURVEY_LOAD_CTES} SELECT k, record_no, fn, ln FROM keyed), "
+    f"av AS (WITH {ACTIVITY_LOAD_CTES} SELECT k, org FROM accepted), "
+    f"sc AS (SELECT k, count(*) AS n FROM sv WHERE k IS NOT NULL GROUP BY k), "
+    f"ac AS (SELECT k, count(*) AS n FROM av WHERE k IS NOT NULL GROUP BY k), "
+    f"sfirst AS (SELECT k, fn, ln FROM (SELECT k, fn, ln, row_number() OVER (PARTITION BY k ORDER BY record_no) AS rn "
+    f"FROM sv WHERE k IS NOT NULL) WHERE rn = 1), "
+    f"everyone AS (SELECT email, first_name, last_name FROM ep UNION ALL "
+    f"SELECT k, fn, ln FROM sfirst WHERE k NOT IN (SELECT email FROM ep))"
+)
+
+PARTICIPANTS_SQL = (
+    f"WITH {_FULL_LOAD_PEOPLE} SELECT e.email, e.first_name, e.last_name, "
+    f"CAST(coalesce(sc.n, 0) AS BIGINT) AS satisfaction_surveys, CAST(coalesce(ac.n, 0) AS BIGINT) AS mim_activities "
+    f"FROM everyone e LEFT JOIN sc ON sc.k = e.email LEFT JOIN ac ON ac.k = e.email "
+    f"WHERE sc.n IS NOT NULL OR ac.n IS NOT NULL"
+)
+
+CROSS_PARTICIPATION_SQL = (
+    f"WITH {_FULL_LOAD_PEOPLE}, p AS (SELECT sc.k IS NOT NULL AS s, ac.k IS NOT NULL AS a "
+    f"FROM sc FULL JOIN ac ON sc.k = ac.k) "
+    f"SELECT 'survey_only' AS segment, CAST(count(*) FILTER (WHERE s AND NOT a) AS BIGINT) AS people FROM p "
+    f"UNION ALL SELECT 'activity_only', CAST(count(*) FILTER (WHERE a AND NOT s) AS BIGINT) FROM p "
+    f"UNION ALL SELECT 'both', CAST(count(*) FILTER (WHERE s AND a) AS BIGINT) FROM p"
+)
+
+GROUPED_COUNTS_SQL = (
+    f"WITH {_FULL_LOAD_PEOPLE} SELECT e.email, e.first_name, e.last_name, "
+    f"CAST(coalesce(sum(sc.n), 0) AS BIGINT) AS surveys, CAST(coalesce(sum(ac.n), 0) AS BIGINT) AS activities "
+    f"FROM everyone e LEFT JOIN sc ON sc.k = e.email LEFT JOIN ac ON ac.k = e.email "
+    f"GROUP BY e.email, e.first_name, e.last_name"
+)
+
+_ENTRY_ORGS = (
+    f"WITH {TIMESHEET_LOAD_CTES} SELECT name FROM (SELECT unnest(list_transform(string_split(collaborated_entity, ','), "
+    f"lambda x: {S.strip('x')})) AS name FROM accepted WHERE collaborated_entity IS NOT NULL) WHERE name <> ''"
+)
+TABLE_COUNTS_SQL = (
+    f"WITH {_FULL_LOAD_PEOPLE}, "
+    f"stored AS (SELECT DISTINCT lower(org_name) AS m FROM prior_organizations), "
+    f"partners AS (SELECT DISTINCT lower(name) AS m FROM ({_ENTRY_ORGS}) WHERE lower(name) NOT IN (SELECT m FROM stored)), "
+    f"churches AS (SELECT DISTINCT lower(org) AS m FROM av WHERE org IS NOT NULL "
+    f"AND lower(org) NOT IN (SELECT m FROM stored UNION ALL SELECT m FROM partners)) "
+    f"SELECT 'profiles' AS table_name, CAST((SELECT count(*) FROM everyone) AS BIGINT) AS count "
+    f"UNION ALL SELECT 'organizations', CAST((SELECT count(*) FROM prior_organizations) "
+    f"+ (SELECT count(*) FROM partners) + (SELECT count(*) FROM churches) AS BIGINT) "
+    f"UNION ALL SELECT 'client_satisfaction', CAST((SELECT count(*) FROM sv) AS BIGINT) "
+    f"UNION ALL SELECT 'mim', CAST((SELECT count(*) FROM av) AS BIGINT) "
+    f"UNION ALL SELECT 'clockify_main', CAST((WITH {TIMESHEET_LOAD_CTES} SELECT count(*) FROM accepted) AS BIGINT)"
+)
+
 REFERENCE_SQL = {
+    "cross_dataset_participants": PARTICIPANTS_SQL,
+    "cross_participation": CROSS_PARTICIPATION_SQL,
+    "grouped_distinct_counts": GROUPED_COUNTS_SQL,
+    "table_counts": TABLE_COUNTS_SQL,
     "linkage_counts": LINKAGE_COUNTS_SQL,
     "satisfaction_trends": SATISFACTION_TRENDS_SQL,
 }
