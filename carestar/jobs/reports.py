@@ -164,7 +164,21 @@ TABLE_COUNTS_SQL = (
     f"UNION ALL SELECT 'clockify_main', CAST((WITH {TIMESHEET_LOAD_CTES} SELECT count(*) FROM accepted) AS BIGINT)"
 )
 
+_PER_PERSON = (
+    f"pp AS (SELECT p.race, p.gender, CAST(CAST(floor(p.age / 10) * 10 AS INTEGER) AS VARCHAR) AS age_decade, "
+    f"p.zip_code, coalesce(sc.n, 0) AS surveys, coalesce(ac.n, 0) AS activities FROM "
+    f"(SELECT email, race, gender, age, zip_code FROM ep UNION ALL "
+    f"SELECT k, NULL, NULL, NULL, NULL FROM sfirst WHERE k NOT IN (SELECT email FROM ep)) p "
+    f"LEFT JOIN sc ON sc.k = p.email LEFT JOIN ac ON ac.k = p.email)"
+)
+DEMOGRAPHIC_UTILIZATION_SQL = f"WITH {_FULL_LOAD_PEOPLE}, {_PER_PERSON} " + " UNION ALL ".join(
+    f"SELECT {S.lit(d)} AS dimension, CAST({d} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS people, "
+    f"CAST(sum(surveys) AS BIGINT) AS responses, CAST(sum(activities) AS BIGINT) AS activities FROM pp GROUP BY {d}"
+    for d in ("race", "gender", "age_decade", "zip_code")
+)
+
 REFERENCE_SQL = {
+    "demographic_utilization": DEMOGRAPHIC_UTILIZATION_SQL,
     "cross_dataset_participants": PARTICIPANTS_SQL,
     "cross_participation": CROSS_PARTICIPATION_SQL,
     "grouped_distinct_counts": GROUPED_COUNTS_SQL,
