@@ -77,8 +77,8 @@ def _mdy_optional_time(c) -> F.Column:
     return F.coalesce(P.parse_timestamp(c, P.MDY_HMS), P.parse_timestamp(c, P.MDY)).cast("date")
 
 
-def approx_distinct_participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct people per month over survey and activity feeds (HyperLogLog++)."""
+def participant_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(key, month) per survey response and activity form with a person key and a date."""
     s = read_feed(spark, data_dir, SURVEY).select(
         X.person_key("email_address", X.PLACEHOLDER_EMAILS).alias("key"),
         _mdy_optional_time(X.null_tokens("timestamp")).alias("d"))
@@ -86,7 +86,12 @@ def approx_distinct_participants(spark: SparkSession, data_dir: str) -> DataFram
         X.person_key("e_mail", X.PLACEHOLDER_EMAILS).alias("key"),
         _mdy_optional_time(X.null_tokens("date_of_activity")).alias("d"))
     both = s.unionByName(a).where(F.col("key").isNotNull() & F.col("d").isNotNull())
-    return both.groupBy(P.month_start(F.col("d")).alias("month")).agg(
+    return both.select("key", P.month_start(F.col("d")).alias("month"))
+
+
+def approx_distinct_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct people per month over survey and activity feeds (HyperLogLog++)."""
+    return participant_months(spark, data_dir).groupBy("month").agg(
         F.approx_count_distinct("key", 0.01).cast("double").alias("participants"))
 
 
@@ -198,7 +203,25 @@ LATE_RECORDS_SQL = " UNION ALL ".join(
     for f in (TIMESHEET, ACTIVITY, SURVEY)
 )
 
+def _billing_sql() -> str:
+    from carestar.jobs.loading import TIMESHEET_FACT_SQL
+
+    billable = "coalesce(billable, false)"
+    return (
+        f"SELECT project, CAST(date_trunc('month', start_datetime) AS DATE) AS month, count(*) AS entries, "
+        f"CAST(coalesce(sum(duration_decimal), 0) AS DECIMAL(38,2)) AS hours, "
+        f"CAST(coalesce(sum(duration_decimal) FILTER (WHERE {billable}), 0) AS DECIMAL(38,2)) AS billable_hours, "
+        f"CAST(coalesce(sum(billable_amount_usd) FILTER (WHERE {billable}), 0) AS DECIMAL(38,2)) AS billed_amount, "
+        f"CAST(count(*) FILTER (WHERE coalesce(invoiced, false)) AS BIGINT) AS invoiced_entries "
+        f"FROM ({TIMESHEET_FACT_SQL}) GROUP BY project, month"
+    )
+
+
+# Per project and month of the loaded time entries: hours, billable hours and amounts.
+BILLING_SQL = _billing_sql()
+
 REFERENCE_SQL = {
+    "billing_summary": BILLING_SQL,
     "tag_cooccurrence": TAG_PAIRS_SQL,
     "staff_hours_by_month": STAFF_MONTH_HOURS_SQL,
     "duplicate_feed_records": REPEATED_RECORDS_SQL,
