@@ -220,8 +220,54 @@ def _billing_sql() -> str:
 # Per project and month of the loaded time entries: hours, billable hours and amounts.
 BILLING_SQL = _billing_sql()
 
+
+def _vitals_change_sql() -> str:
+    from carestar.jobs.loading import ACTIVITY_FACT_SQL
+
+    return (
+        f"WITH m AS (SELECT profile_id, activity_id, date_of_activity, systolic_blood_pressure AS v "
+        f"FROM ({ACTIVITY_FACT_SQL}) WHERE profile_id IS NOT NULL AND date_of_activity IS NOT NULL "
+        f"AND systolic_blood_pressure IS NOT NULL), "
+        f"r AS (SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY date_of_activity, activity_id) AS a, "
+        f"row_number() OVER (PARTITION BY profile_id ORDER BY date_of_activity DESC, activity_id DESC) AS z FROM m) "
+        f"SELECT profile_id, count(*) AS readings, min(date_of_activity) AS first_date, max(date_of_activity) AS last_date, "
+        f"max(v) FILTER (WHERE a = 1) AS first_systolic, max(v) FILTER (WHERE z = 1) AS last_systolic, "
+        f"CAST(max(v) FILTER (WHERE z = 1) - max(v) FILTER (WHERE a = 1) AS DECIMAL(6,2)) AS change "
+        f"FROM r GROUP BY profile_id HAVING count(*) >= 2"
+    )
+
+
+def _history_sql() -> str:
+    from carestar.jobs.loading import ACTIVITY_FACT_SQL, ENRICHED_PROFILES_SQL, SURVEY_LOAD_CTES
+
+    return (
+        f"WITH ep AS ({ENRICHED_PROFILES_SQL}), "
+        f"sv AS (WITH {SURVEY_LOAD_CTES} SELECT k, record_no, {S.q('timestamp')} AS t FROM keyed), "
+        f"fresh AS (SELECT k, min(record_no) AS first FROM sv WHERE k IS NOT NULL "
+        f"AND k NOT IN (SELECT email FROM ep) GROUP BY k), "
+        f"ids AS (SELECT email AS k, profile_id AS pid FROM ep UNION ALL SELECT k, "
+        f"(SELECT max(profile_id) FROM ep) + row_number() OVER (ORDER BY first) FROM fresh), "
+        f"events AS (SELECT ids.pid AS profile_id, 'survey' AS source, "
+        f"row_number() OVER (ORDER BY sv.record_no) AS fact_id, "
+        f"{S.timestamp(S.q('t'), *S.MDY_HMS)} AS event_time FROM sv LEFT JOIN ids ON ids.k = sv.k "
+        f"UNION ALL SELECT profile_id, 'activity', activity_id, "
+        f"coalesce(CAST(date_of_activity AS TIMESTAMP), {S.q('timestamp')}) FROM ({ACTIVITY_FACT_SQL})) "
+        f"SELECT profile_id, source, CAST(fact_id AS BIGINT) AS fact_id, event_time, "
+        f"CAST(row_number() OVER (PARTITION BY profile_id ORDER BY event_time NULLS LAST, source, fact_id) AS BIGINT) AS seq "
+        f"FROM events WHERE profile_id IS NOT NULL"
+    )
+
+
+# Per participant with two or more measured activities: first and last systolic pressure.
+VITALS_CHANGE_SQL = _vitals_change_sql()
+
+# Per person after a full load: responses and activities numbered in time order.
+HISTORY_SQL = _history_sql()
+
 REFERENCE_SQL = {
     "billing_summary": BILLING_SQL,
+    "vitals_change": VITALS_CHANGE_SQL,
+    "participant_history": HISTORY_SQL,
     "tag_cooccurrence": TAG_PAIRS_SQL,
     "staff_hours_by_month": STAFF_MONTH_HOURS_SQL,
     "duplicate_feed_records": REPEATED_RECORDS_SQL,
