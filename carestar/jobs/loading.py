@@ -9,6 +9,7 @@ from carestar.functions import sql as S
 from carestar.functions import text as X
 from carestar.jobs.common import REPORT_LOAD_TIME, fresh_warehouse, loaded_warehouse
 from carestar.operators.dimensions import (
+    CHURCH,
     COMMUNITY_PARTNER,
     ORGANIZATION_COLUMNS,
     PROFILE_COLUMNS,
@@ -479,7 +480,65 @@ SURVEY_LOAD_CTES = _survey_load_sql()
 # newest non-null value wins; unseen emails become profiles.
 ENRICHED_PROFILES_SQL = _enriched_profiles_sql()
 
+def _items_sql(source: str) -> str:
+    """(record_no, position, name) per non-empty organization item of ``source`` rows."""
+    items = f"list_transform(string_split(collaborated_entity, ','), lambda x: {S.strip('x')})"
+    return (
+        f"SELECT record_no, position, name FROM (SELECT record_no, "
+        f"unnest(generate_series(0, len({items}) - 1)) AS position, unnest({items}) AS name "
+        f"FROM {source} WHERE collaborated_entity IS NOT NULL) WHERE name <> ''"
+    )
+
+
+def _new_orgs_sql(items: str, known: str, base: str, org_type: str) -> str:
+    """New organizations: per unknown lower-cased name, its first spelling, numbered above ``base``."""
+    return (
+        f"SELECT {base} + row_number() OVER (ORDER BY record_no, position) AS org_id, name AS org_name, "
+        f"{S.lit(org_type)} AS org_type, 'Active' AS org_status FROM (SELECT *, "
+        f"row_number() OVER (PARTITION BY lower(name) ORDER BY record_no, position) AS rn FROM ({items}) "
+        f"WHERE lower(name) NOT IN (SELECT lower(org_name) FROM {known})) WHERE rn = 1"
+    )
+
+
+def _organizations_sql() -> str:
+    partners = _new_orgs_sql(
+        _items_sql("accepted"), "prior_organizations", "(SELECT max(org_id) FROM prior_organizations)",
+        COMMUNITY_PARTNER,
+    )
+    churches = _new_orgs_sql(
+        "SELECT record_no, 0 AS position, org AS name FROM av WHERE org IS NOT NULL", "after_timesheet",
+        "(SELECT max(org_id) FROM after_timesheet)", CHURCH,
+    )
+    return (
+        f"WITH partners AS (WITH {TIMESHEET_LOAD_CTES} {partners}), "
+        f"after_timesheet AS (SELECT org_id, org_name, org_type, org_status FROM prior_organizations "
+        f"UNION ALL SELECT * FROM partners), "
+        f"av AS (WITH {ACTIVITY_LOAD_CTES} SELECT record_no, org FROM accepted) "
+        f"SELECT * FROM after_timesheet UNION ALL {churches}"
+    )
+
+
+def _entity_bridge_sql() -> str:
+    cells = f"SELECT record_no, {S.null_tokens(S.q('collaborated_entity'))} AS collaborated_entity FROM timesheet_entries"
+    partners = _new_orgs_sql("SELECT * FROM items", "prior_organizations",
+                             "(SELECT max(org_id) FROM prior_organizations)", COMMUNITY_PARTNER)
+    return (
+        f"WITH items AS ({_items_sql(f'({cells})')}), partners AS ({partners}), "
+        f"orgs AS (SELECT lower(org_name) AS m, min(org_id) AS org_id FROM (SELECT org_id, org_name FROM prior_organizations "
+        f"UNION ALL SELECT org_id, org_name FROM partners) GROUP BY lower(org_name)) "
+        f"SELECT i.record_no, i.position, o.org_id FROM items i LEFT JOIN orgs o ON lower(i.name) = o.m"
+    )
+
+
+# The organization dimension after the timesheet and activity loads.
+ORGANIZATIONS_SQL = _organizations_sql()
+
+# Organization keys of every organization item of every time entry, as one load of all.
+ENTITY_BRIDGE_SQL = _entity_bridge_sql()
+
 REFERENCE_SQL = {
+    "resolve_organizations": ORGANIZATIONS_SQL,
+    "dimension_bridge": ENTITY_BRIDGE_SQL,
     "load_timesheet_exports": TIMESHEET_FACT_SQL,
     "load_timesheet": TIMESHEET_FACT_SQL,
     "load_activity_exports": ACTIVITY_FACT_SQL,

@@ -17,6 +17,7 @@ ALIASES = {
     "load_survey": "load_survey_exports", "load_activity": "load_activity_exports",
     "load_timesheet": "load_timesheet_exports",
     "resolve_profiles": "resolve_profiles_job", "enrich_profiles": "enrich_profiles_job",
+    "resolve_organizations": "resolve_organizations_job",
 }
 JOBS = {
     **{name: getattr(cleaning, name) for name in cleaning.REFERENCE_SQL},
@@ -26,6 +27,7 @@ JOBS = {
 }
 JOBS["resolve_profiles"] = loading.resolve_profiles_job
 JOBS["enrich_profiles"] = loading.enrich_profiles_job
+JOBS["resolve_organizations"] = loading.resolve_organizations_job
 SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL, **reports.REFERENCE_SQL}
 
 
