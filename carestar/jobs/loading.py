@@ -130,10 +130,14 @@ def resume_pending_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun on the same warehouse skips every export that already has one.
     """
     log = read_export_log(spark, data_dir)
-    pending = log.where(F.coalesce(F.col("load_status"), F.lit("")) != F.lit("loaded")).select("export_id")
+    pending = log.where(F.coalesce(F.col("load_status"), F.lit("")) != F.lit("loaded")).select("export_id", "feed")
     wh = fresh_warehouse(spark, data_dir)
-    load_feeds(wh, data_dir, FEED_ORDER, load_time=REPORT_LOAD_TIME, exports=pending)
-    return wh.commits().where(F.col("export_id").isNotNull()).select("export_id", "feed", "status", "fact_rows")
+    load_feeds(wh, data_dir, FEED_ORDER, load_time=REPORT_LOAD_TIME, exports=pending.select("export_id"))
+    outcomes = wh.commits().where(F.col("export_id").isNotNull()).select("export_id", "status", "fact_rows")
+    # An export file without records loads trivially: nothing to reject, nothing added.
+    return pending.join(outcomes, "export_id", "left").select(
+        "export_id", "feed", F.coalesce("status", F.lit("loaded")).alias("status"),
+        F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"))
 
 
 # Warehouse tables each feed's load writes.
@@ -536,7 +540,56 @@ ORGANIZATIONS_SQL = _organizations_sql()
 # Organization keys of every organization item of every time entry, as one load of all.
 ENTITY_BRIDGE_SQL = _entity_bridge_sql()
 
+# Each loaded activity record with its person and organization keys (activity load alone).
+ACTIVITY_KEYS_SQL = (
+    f"WITH {ACTIVITY_LOAD_CTES} SELECT a.record_no, p.pid AS profile_id, o.oid AS organization_id "
+    f"FROM accepted a LEFT JOIN people p ON a.k = p.k LEFT JOIN orgs o ON lower(a.org) = o.m"
+)
+
+# Ids the survey load alone gives to emails not stored before.
+NEW_SURVEY_KEYS_SQL = f"WITH {SURVEY_LOAD_CTES} SELECT k AS email, CAST(pid AS BIGINT) AS profile_id FROM added"
+
+# Organizations a full load adds, with the defaults a load fills in.
+ADDED_ORGANIZATIONS_SQL = (
+    f"SELECT org_id, org_status, TIMESTAMP '{REPORT_LOAD_TIME:%Y-%m-%d %H:%M:%S}' AS created_date "
+    f"FROM ({ORGANIZATIONS_SQL}) WHERE org_id NOT IN (SELECT org_id FROM prior_organizations)"
+)
+
+# The person dimension after the full load: the activity load's profiles, then the
+# survey's unseen emails numbered above them.
+FULL_LOAD_PROFILES_SQL = (
+    f"WITH ep AS ({ENRICHED_PROFILES_SQL}), sv AS (WITH {SURVEY_LOAD_CTES} SELECT k, record_no, fn, ln FROM keyed), "
+    f"fresh AS (SELECT k, fn, ln, record_no, row_number() OVER (PARTITION BY k ORDER BY record_no) AS rn "
+    f"FROM sv WHERE k IS NOT NULL AND k NOT IN (SELECT email FROM ep)) "
+    f"SELECT * FROM ep UNION ALL SELECT (SELECT max(profile_id) FROM ep) + row_number() OVER (ORDER BY record_no), "
+    f"k, fn, ln, NULL, NULL, NULL, NULL, NULL FROM fresh WHERE rn = 1"
+)
+
+
+def _pending_outcomes_sql() -> str:
+    pending = "SELECT export_id, feed FROM export_log WHERE coalesce(load_status, '') <> 'loaded'"
+    per_feed = " UNION ALL ".join(
+        f"SELECT export_id, bool_or(bad) AS blocked, count(*) AS records FROM (WITH {ctes} SELECT * FROM checked) "
+        f"GROUP BY export_id"
+        for ctes in (TIMESHEET_LOAD_CTES, ACTIVITY_LOAD_CTES, SURVEY_LOAD_CTES)
+    )
+    return (
+        f"SELECT p.export_id, p.feed, CASE WHEN v.blocked THEN 'rejected' ELSE 'loaded' END AS status, "
+        f"CAST(CASE WHEN v.blocked THEN 0 ELSE coalesce(v.records, 0) END AS BIGINT) AS fact_rows "
+        f"FROM ({pending}) p LEFT JOIN ({per_feed}) v ON v.export_id = p.export_id"
+    )
+
+
+# Per export the log does not mark loaded: its outcome when the pending exports load.
+PENDING_OUTCOMES_SQL = _pending_outcomes_sql()
+
 REFERENCE_SQL = {
+    "attach_foreign_key": ACTIVITY_KEYS_SQL,
+    "surrogate_keys": NEW_SURVEY_KEYS_SQL,
+    "apply_defaults": ADDED_ORGANIZATIONS_SQL,
+    "load_all_feeds": FULL_LOAD_PROFILES_SQL,
+    "load_all": FULL_LOAD_PROFILES_SQL,
+    "resume_pending_exports": PENDING_OUTCOMES_SQL,
     "resolve_organizations": ORGANIZATIONS_SQL,
     "dimension_bridge": ENTITY_BRIDGE_SQL,
     "load_timesheet_exports": TIMESHEET_FACT_SQL,

@@ -15,7 +15,7 @@ from carestar.jobs import analyses, cleaning, loading, reports
 # Jobs registered under a second name, and jobs whose function name differs.
 ALIASES = {
     "load_survey": "load_survey_exports", "load_activity": "load_activity_exports",
-    "load_timesheet": "load_timesheet_exports",
+    "load_timesheet": "load_timesheet_exports", "load_all": "load_all_feeds",
     "resolve_profiles": "resolve_profiles_job", "enrich_profiles": "enrich_profiles_job",
     "resolve_organizations": "resolve_organizations_job",
 }
