@@ -583,7 +583,11 @@ def _pending_outcomes_sql() -> str:
 # Per export the log does not mark loaded: its outcome when the pending exports load.
 PENDING_OUTCOMES_SQL = _pending_outcomes_sql()
 
+# Appending every survey export to a new table and reading it back gives the feed itself.
+APPENDED_SURVEYS_SQL = "SELECT * FROM survey_responses"
+
 REFERENCE_SQL = {
+    "table_append": APPENDED_SURVEYS_SQL,
     "attach_foreign_key": ACTIVITY_KEYS_SQL,
     "surrogate_keys": NEW_SURVEY_KEYS_SQL,
     "apply_defaults": ADDED_ORGANIZATIONS_SQL,

@@ -177,7 +177,25 @@ DEMOGRAPHIC_UTILIZATION_SQL = f"WITH {_FULL_LOAD_PEOPLE}, {_PER_PERSON} " + " UN
     for d in ("race", "gender", "age_decade", "zip_code")
 )
 
+def _profile_fact_join_sql() -> str:
+    from carestar.jobs.loading import ACTIVITY_FACT_SQL, FULL_LOAD_PROFILES_SQL
+
+    return (
+        f"WITH {_FULL_LOAD_PEOPLE}, fp AS ({FULL_LOAD_PROFILES_SQL}), "
+        f"r AS (SELECT fp.profile_id, row_number() OVER (ORDER BY sv.record_no) AS response_id, sv.k FROM sv "
+        f"LEFT JOIN fp ON fp.email = sv.k), "
+        f"a AS (SELECT profile_id, activity_id FROM ({ACTIVITY_FACT_SQL}) WHERE profile_id IS NOT NULL) "
+        f"SELECT fp.profile_id, CAST(r.response_id AS BIGINT) AS response_id, a.activity_id FROM fp "
+        f"LEFT JOIN (SELECT * FROM r WHERE profile_id IS NOT NULL) r ON r.profile_id = fp.profile_id "
+        f"LEFT JOIN a ON a.profile_id = fp.profile_id"
+    )
+
+
+# The flat profile-to-both-facts left join over the full load.
+PROFILE_FACT_JOIN_SQL = _profile_fact_join_sql()
+
 REFERENCE_SQL = {
+    "profile_fact_join": PROFILE_FACT_JOIN_SQL,
     "demographic_utilization": DEMOGRAPHIC_UTILIZATION_SQL,
     "cross_dataset_participants": PARTICIPANTS_SQL,
     "cross_participation": CROSS_PARTICIPATION_SQL,
