@@ -1,4 +1,7 @@
-"""Operators checked against brute-force versions over small rows built here."""
+"""Operators checked against brute-force versions over small rows built here.
+
+The names, emails and organizations below are made up for the test.
+"""
 
 from __future__ import annotations
 

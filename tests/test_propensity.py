@@ -1,4 +1,4 @@
-"""The continuation model, judged by held-out accuracy on participants built here."""
+"""The continuation model, checked by held-out accuracy on participants built here."""
 
 from __future__ import annotations
 
