@@ -421,7 +421,79 @@ MISSING_REQUIRED_SQL = (
     f"WHERE {S.boolean(S.null_tokens(S.q('survey_interest')), 'yes', 'no')} IS NULL"
 )
 
+def _blocking_cells_sql() -> str:
+    c = S.q
+
+    def rows(feed: str, table: str, cells: str, rules: list[tuple[str, str]]) -> str:
+        """One SELECT per (column, rule) case expression; null rules drop out."""
+        parts = [
+            f"SELECT {S.lit(feed)} AS feed, export_id, record_no, {S.lit(col)} AS column_name, rule "
+            f"FROM (SELECT export_id, record_no, {expr} AS rule FROM (SELECT record_no, export_id, {cells} FROM {table})) "
+            f"WHERE rule IS NOT NULL"
+            for col, expr in rules
+        ]
+        return " UNION ALL ".join(parts)
+
+    def tokens(columns) -> str:
+        return ", ".join(f"{S.null_tokens(c(x))} AS {c(x)}" for x in columns)
+
+    def pair(date: str, time: str) -> str:
+        parsed = S.timestamp(f"({c(date)} || ' ' || {c(time)})", *S.MDY_12H)
+        return (f"CASE WHEN {c(date)} IS NULL OR {c(time)} IS NULL THEN 'missing' "
+                f"WHEN {parsed} IS NULL THEN 'unparseable' END")
+
+    def amount(col: str) -> str:
+        v = S.number(c(col))
+        return (f"CASE WHEN {c(col)} IS NOT NULL AND NOT {S.is_number(c(col))} THEN 'unparseable' "
+                f"WHEN {S.is_number(c(col))} AND ({v} IS NULL OR abs(round({v}, 2)) >= 100000000) THEN 'overflow' END")
+
+    timesheet = rows(TIMESHEET, _T, tokens(FEED_COLUMNS[TIMESHEET]), [
+        ("start_date", pair("start_date", "start_time")), ("end_date", pair("end_date", "end_time")),
+        *[(a, amount(a)) for a in C.TIMESHEET_AMOUNTS],
+    ])
+
+    sentinel_cells = ", ".join(
+        f"CASE WHEN {S.null_tokens(c(x))} IN {S.in_list(C.ACTIVITY_SENTINELS)} THEN NULL ELSE {S.null_tokens(c(x))} END AS {c(x)}"
+        for x in FEED_COLUMNS[ACTIVITY]
+    )
+
+    def unparsed(col: str, layout) -> str:
+        return f"CASE WHEN {c(col)} IS NOT NULL AND {S.timestamp(c(col), *layout)} IS NULL THEN 'unparseable' END"
+
+    def vital(col: str, precision: int, scale: int) -> str:
+        v = S.number(c(col))
+        return (f"CASE WHEN {S.is_number(c(col))} AND ({v} IS NULL OR abs(round({v}, {scale})) >= {10 ** (precision - scale)}) "
+                f"THEN 'overflow' END")
+
+    activity = rows(ACTIVITY, _A, sentinel_cells, [
+        ("timestamp", unparsed("timestamp", S.MDY_HMS)), ("date_of_activity", unparsed("date_of_activity", S.MDY)),
+        *[(v, vital(v, p, sc)) for v, (p, sc) in C.VITALS.items()],
+        *[(t, f"CASE WHEN length({c(t)}) > {n} THEN 'too_long' END") for t, n in C.ACTIVITY_FACT_LIMITS.items()],
+    ])
+
+    def rating(col: str) -> str:
+        v = S.number(c(col))
+        return (f"CASE WHEN {v} IS NOT NULL AND {v} <> floor({v}) THEN 'not_whole' "
+                f"WHEN {S.int_violation(c(col))} THEN 'overflow' END")
+
+    med = c("medical_needs_met")
+    survey = rows(SURVEY, _S, tokens(FEED_COLUMNS[SURVEY]), [
+        ("timestamp", f"CASE WHEN {c('timestamp')} IS NULL THEN 'missing' "
+                      f"WHEN {S.timestamp(c('timestamp'), *S.MDY_HMS)} IS NULL THEN 'unparseable' END"),
+        ("survey_interest", f"CASE WHEN {c('survey_interest')} IS NULL THEN 'missing' "
+                            f"WHEN lower({c('survey_interest')}) NOT IN ('yes', 'no') THEN 'unmapped' END"),
+        *[(r, rating(r)) for r in C.RATINGS],
+        ("medical_needs_met", f"CASE WHEN {med} IS NOT NULL AND NOT (lower({med}) IN ('yes', 'no', 'true', 'false') "
+                              f"OR {S.is_number(med)}) THEN 'unmapped' END"),
+    ])
+    return f"{timesheet} UNION ALL {activity} UNION ALL {survey}"
+
+
+# Every blocking cell of the three feeds, with the rule it breaks.
+BLOCKING_CELLS_SQL = _blocking_cells_sql()
+
 REFERENCE_SQL = {
+    "load_violations": BLOCKING_CELLS_SQL,
     "normalize_key": NORMALIZED_KEYS_SQL,
     "blank_key_to_null": BLANK_KEYS_AS_NULL_SQL,
     "placeholder_key_to_null": PLACEHOLDER_KEYS_AS_NULL_SQL,
