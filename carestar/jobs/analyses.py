@@ -264,7 +264,26 @@ VITALS_CHANGE_SQL = _vitals_change_sql()
 # Per person after a full load: responses and activities numbered in time order.
 HISTORY_SQL = _history_sql()
 
+def _clusters_sql() -> str:
+    digits = f"regexp_replace({S.null_tokens(S.q('phone_number'))}, '[^0-9]', '', 'g')"
+    return (
+        f"WITH RECURSIVE r AS (SELECT {S.person_key(S.q('e_mail'), X.PLACEHOLDER_EMAILS)} AS node, "
+        f"CASE WHEN length({digits}) = 10 THEN {digits} END AS hub FROM activity_records), "
+        f"nodes AS (SELECT DISTINCT node FROM r WHERE node IS NOT NULL), "
+        f"links AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM r a JOIN r b ON a.hub = b.hub "
+        f"WHERE a.node IS NOT NULL AND b.node IS NOT NULL), "
+        f"reach(node, root) AS (SELECT node, node FROM nodes UNION "
+        f"SELECT l.dst, reach.root FROM reach JOIN links l ON l.src = reach.node), "
+        f"comp AS (SELECT node, min(root) AS cluster_id FROM reach GROUP BY node) "
+        f"SELECT node AS email_key, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp"
+    )
+
+
+# Emails linked directly or through others by a shared ten-digit phone number.
+CLUSTERS_SQL = _clusters_sql()
+
 REFERENCE_SQL = {
+    "identity_clusters": CLUSTERS_SQL,
     "billing_summary": BILLING_SQL,
     "vitals_change": VITALS_CHANGE_SQL,
     "participant_history": HISTORY_SQL,
