@@ -1,11 +1,10 @@
-"""Connected components of a bipartite node-to-hub graph, as DataFrame iterations.
-
-Nodes (such as emails) link through hubs (such as phone numbers). Linking every pair
-of nodes that share a hub would emit all pairs of a hub's group, which explodes for a
-shared household phone. Instead each round propagates the smallest label through the
-hubs (two partial aggregates) and then jumps labels (a node takes its label's label),
-which shortens chains quickly. Each round's labels are written out, cutting lineage,
-and the loop stops when a round changes nothing.
+"""Connected components as DataFrame iterations, without a limit on their number.
+
+Links are contracted by alternating star steps: every node's neighbours are linked to the
+smallest node the node knows. Trees flatten quickly (a chain of n nodes in about log n
+rounds), each step is a partial aggregate and a join, and no group's pairs are listed.
+Each round's links are written out, cutting lineage; the loop ends when a round changes
+nothing.
 """
 
 from __future__ import annotations
@@ -16,31 +15,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    stage: Callable[[DataFrame, str], DataFrame],
-    max_rounds: int = 64,
-) -> DataFrame:
-    """(node, component) with component = the smallest node of its component.
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
+    both = links.union(links.select("to", "node")).toDF("node", "to")
+    least = both.groupBy("node").agg(F.min("to").alias("_m")).select("node", F.least("node", "_m").alias("_m"))
+    return both.where(F.col("to") > F.col("node")).join(least, "node").select(
+        F.col("to").alias("node"), F.col("_m").alias("to")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("node").agg(F.min("to").alias("_m"))
+    moved = links.join(least, "node").where(F.col("to") != F.col("_m")).select(
+        F.col("to").alias("node"), F.col("_m").alias("to"))
+    return moved.union(least.toDF("node", "to")).distinct()
 
-    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``hub``. ``stage``
+
+def linked_components(links: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, component) for every node that appears in ``links`` with another one.
+
+    ``links`` has two columns of nodes; the component is its smallest node. ``stage``
     writes a DataFrame to a shared folder and returns it read back.
     """
-    edges = stage(edges.select("node", "hub").distinct(), "edges")
-    labels = stage(nodes.select("node").distinct().withColumn("label", F.col("node")), "labels-0")
-    for i in range(1, max_rounds + 1):
-        hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("_hl"))
-        via_hubs = edges.join(hub_label, "hub").groupBy("node").agg(F.min("_hl").alias("_cl"))
-        spread = labels.join(via_hubs, "node", "left").select(
-            "node", F.least("label", F.coalesce("_cl", "label")).alias("label"))
-        parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = spread.join(parent, spread["label"] == parent["_p"], "left").select(
-            "node", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        new = stage(jumped, f"labels-{i}")
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    a, b = (F.col(c) for c in links.columns)
+    links = stage(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct())
+
+    def state(df: DataFrame):
+        return df.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()
+
+    before = state(links)
+    while True:
+        links = stage(_small_star(_large_star(links)))
+        after = state(links)
+        if after == before:
+            return links.withColumnRenamed("to", "component")
+        before = after
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, component) for nodes such as emails that link through hubs such as phones.
+
+    ``nodes`` has a column ``node``; ``edges`` has ``node`` and ``hub``. Every node of a hub
+    is linked to the hub's smallest node, never to all others.
+    """
+    edges = stage(edges.select("node", "hub").distinct())
+    first = edges.groupBy("hub").agg(F.min("node").alias("to"))
+    found = linked_components(edges.join(first, "hub").select("node", "to"), stage)
+    return nodes.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
