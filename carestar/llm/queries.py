@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from carestar.llm.decontamination import benchmark_matches
 from carestar.llm.exact_dedup import exact_duplicates
 from carestar.llm.language_id import identify_languages
+from carestar.llm.licences import find_licences
+from carestar.llm.main_text import main_texts
 from carestar.llm.near_dedup import near_duplicates
 from carestar.llm.packing import pack_documents
+from carestar.llm.pseudonyms import pseudonymise
+from carestar.llm.secrets import KINDS, find_secrets
 from carestar.llm.toxicity import score_toxicity
 from carestar.sources.feeds import table_path
 
@@ -59,3 +63,35 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the number of edited words."""
     return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, counted and listed; hidden ones are in ``spans`` only."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    listed = F.array_sort(F.concat("plain", "hidden"), lambda a, b: F.when(
+        a["start"] != b["start"], F.when(a["start"] < b["start"], -1).otherwise(1)).otherwise(
+        F.array_position(F.lit(list(KINDS)), a["kind"]) - F.array_position(F.lit(list(KINDS)), b["kind"])).cast("int"))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(F.col("plain")), 256).alias("base_sha256"),
+                        written(listed).alias("spans"))
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in the documents, one row per notice."""
+    return find_licences(_table(spark, data_dir, "documents"))
+
+
+def pseudonymise_corpus(spark: SparkSession, data_dir: str, key: str = "clinic corpus") -> DataFrame:
+    """Every document with pseudonyms in place of personal numbers, dates and addresses."""
+    return pseudonymise(_table(spark, data_dir, "documents"), key)
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, with its length in characters."""
+    return main_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
