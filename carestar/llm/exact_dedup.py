@@ -102,7 +102,7 @@ def _differing(docs: DataFrame, claimed: DataFrame, id_column: str, text_column:
     kept = claimed.select(F.col("_keep").alias("_id"), F.col("_keep_sha").alias("_sha"), "_keep", "_keep_sha")
     wanted = claimed.select("_id", "_sha", "_keep", "_keep_sha").union(kept).distinct()
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(
-        wanted.select("_id").distinct(), "_id")
+        wanted.select("_id").distinct().hint("merge"), "_id")
     texts = _normalised(texts, "_id", "_text").withColumn("_sha", F.sha2("_norm", 256)).join(wanted, ["_id", "_sha"])
     chunks = _chunks(texts).select("_id", "_sha", "_keep", "_keep_sha", "_part", "_chunk")
     stays = (F.col("_id") == F.col("_keep")) & (F.col("_sha") == F.col("_keep_sha"))

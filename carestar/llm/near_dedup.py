@@ -23,13 +23,13 @@ from carestar.llm.word_hash import SPACED, hashed_words, mix
 from carestar.operators.graph import linked_components
 from carestar.session import stager
 
-HASHES = 64
+HASHES = 128
 TREES = 16
-DEPTH = HASHES // TREES  # common values that make two texts neighbours in an order
+DEPTH = 4  # common values that make two texts neighbours in an order
 CROWDED = 512  # texts in a region beyond which a longer common prefix is asked for
 CLOSEST = 3
 # A signature's estimate may fall short of the true similarity by this much.
-SLACK = 0.15
+SLACK = 0.1
 _SEEDS = np.random.default_rng(20_11).integers(1, 1 << 63, HASHES, np.uint64) | np.uint64(1)
 
 
@@ -211,6 +211,11 @@ def near_duplicates(
     forest = stage(classes.join(trees, "_id").select("_id", "_n", "_trees", "_signature").mapInArrow(
         _placed, f"_id {kind}, _n long, _tree int, _order binary"))
 
+    # Merge joins at every size: texts and sets are too large to send to all executors, and
+    # the ids they are joined with grow with the input.
+    sets = stage(texts.join(forest.select("_id").distinct().hint("merge"), "_id").dropDuplicates(["_id"]).mapInArrow(
+        _full_sets(shingle), f"_id {kind}, _set binary"))
+
     def linked(groups: DataFrame | None, closest: int | None, tested: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         rows = forest.withColumn("_group", F.col("_id"))
         if groups is not None:
@@ -222,11 +227,8 @@ def near_duplicates(
         if tested is not None:
             pairs = pairs.join(tested, ["_a", "_b"], "left_anti")
         pairs = stage(pairs)
-        wanted = pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct()
-        sets = stage(texts.join(wanted, "_id").dropDuplicates(["_id"]).mapInArrow(
-            _full_sets(shingle), f"_id {kind}, _set binary"))
-        both = pairs.join(sets.withColumnRenamed("_id", "_a"), "_a").join(
-            sets.select(F.col("_id").alias("_b"), F.col("_set").alias("_other")), "_b")
+        both = pairs.join(sets.withColumnRenamed("_id", "_a").hint("merge"), "_a").join(
+            sets.select(F.col("_id").alias("_b"), F.col("_set").alias("_other")).hint("merge"), "_b")
         return pairs, stage(both.mapInArrow(_confirmed(percent), f"_a {kind}, _b {kind}"))
 
     tested, links = linked(None, CLOSEST, None)

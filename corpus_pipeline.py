@@ -21,8 +21,11 @@ TOXIC_FROM = 0.5
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't among ``dropped``; one without an id stays."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose id isn't among ``dropped``; one without an id stays.
+
+    The ids grow with the corpus, so they are merged with it, never broadcast.
+    """
+    return docs.join(dropped.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
