@@ -7,6 +7,7 @@ instead of an error, whatever the session's ANSI or time-zone settings.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from carestar.functions.text import _col, strip
 
 # Plain decimal numbers: optional sign, digits with at most one point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The range of timestamps the warehouse can store (DATETIME starts 1753, nanosecond
 # timestamps end 2262-04-11).
@@ -28,11 +29,12 @@ MDY = "M/D/YYYY"                   # activity dates, previous doctor visits
 MDY_12H = "MM/DD/YYYY hh:mm:ss AM"  # timesheet date + time pairs
 MMDDYYYY = "MM/DD/YYYY"            # timesheet dates alone
 
+# \z: unlike $, it doesn't match before a final line break.
 _LAYOUTS = {
-    MDY_HMS: r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$",
-    MDY: r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$",
-    MMDDYYYY: r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$",
-    MDY_12H: r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$",
+    MDY_HMS: r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z",
+    MDY: r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z",
+    MMDDYYYY: r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z",
+    MDY_12H: r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z",
 }
 
 # Flag vocabularies: (true word, false word), compared after lower-casing.
@@ -188,3 +190,10 @@ def month_start(ts: Column) -> Column:
 def week_start(ts: Column) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.date_trunc("week", ts).cast("date")
+
+
+def wall_clock(value: dt.datetime | Column | None) -> Column:
+    """A given time as timestamp_ntz, whatever the time zone of machine or session."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")

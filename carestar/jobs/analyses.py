@@ -128,8 +128,8 @@ def organization_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly hours, billable hours and amounts, invoiced entries per project (full load)."""
-    wh = loaded_warehouse(spark, data_dir)
+    """Monthly hours, billable hours and amounts, invoiced entries per project."""
+    wh = loaded_warehouse(spark, data_dir, (TIMESHEET,))
     return A.billing_summary(wh.table("clockify_main"))
 
 

@@ -28,6 +28,7 @@ from carestar.sources.feeds import (
     PRIOR_PROFILES,
     SURVEY,
     TIMESHEET,
+    read_export_log,
     read_feed,
     table_path,
 )
@@ -285,6 +286,15 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def rejected_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rejected export: how many cells of which column break which rule."""
+    files = read_export_log(spark, data_dir).select("export_id", "file_name")
+    cells = load_violations(spark, data_dir).groupBy("feed", "export_id", "column_name", "rule").agg(
+        F.count("*").alias("cells"))
+    return cells.join(files, "export_id", "left").select(
+        "feed", "export_id", "file_name", "column_name", "rule", "cells")
+
+
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over the raw tables by name. They
 # restate each rule independently (see carestar.functions.sql) and serve as tests.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions.parse import wall_clock
 from carestar.functions import sql as S
 from carestar.functions import text as X
 from carestar.jobs.common import REPORT_LOAD_TIME, fresh_warehouse, loaded_warehouse
@@ -89,7 +90,7 @@ def dimension_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organization keys of every listed organization item, as one load of all entries."""
     items = _entity_items(spark, data_dir)
     orgs = resolve_organizations(
-        read_prior_organizations(spark, data_dir), items, COMMUNITY_PARTNER, F.lit(REPORT_LOAD_TIME)
+        read_prior_organizations(spark, data_dir), items, COMMUNITY_PARTNER, wall_clock(REPORT_LOAD_TIME)
     )
     return attach_organization(items, "name", orgs, "org_id").select("record_no", "position", "org_id")
 
@@ -99,7 +100,8 @@ def table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     a = read_feed(spark, data_dir, ACTIVITY)
     keys = a.select(X.blank_to_null(X.org_key("organization_affiliation")).alias("org_key")).where(
         F.col("org_key").isNotNull()).distinct()
-    lookup = organization_lookup(read_prior_organizations(spark, data_dir))
+    stored = read_prior_organizations(spark, data_dir)
+    lookup = organization_lookup(stored.withColumn("org_name", X.org_key("org_name")))
     return keys.join(lookup, F.lower(keys["org_key"]) == lookup["_match"]).select("org_key", "org_id")
 
 

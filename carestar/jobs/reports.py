@@ -14,6 +14,7 @@ from carestar.jobs.loading import (
     TIMESHEET_LOAD_CTES,
 )
 from carestar.plans import reports as R
+from carestar.sources.feeds import ACTIVITY, SURVEY, TIMESHEET
 
 
 def _facts(spark: SparkSession, data_dir: str):
@@ -47,13 +48,8 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linkage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linked and anonymous responses of the loaded survey fact.
-
-    The survey load gives every non-anonymous email a profile, so the counts are the
-    same whether the survey loads alone or after the other feeds; the full load, which
-    the other reports read too, is used.
-    """
-    wh = loaded_warehouse(spark, data_dir)
+    """Linked and anonymous responses of the loaded survey fact."""
+    wh = loaded_warehouse(spark, data_dir, (SURVEY,))
     return R.linkage_counts(wh.table("client_satisfaction"))
 
 
@@ -63,8 +59,8 @@ def cross_participation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def satisfaction_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly answer distribution of the seven rated survey questions (full load)."""
-    wh = loaded_warehouse(spark, data_dir)
+    """Monthly answer distribution of the seven rated survey questions."""
+    wh = loaded_warehouse(spark, data_dir, (SURVEY,))
     return R.satisfaction_trends(wh.table("client_satisfaction"))
 
 
@@ -80,10 +76,21 @@ def workforce_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     The timesheet load runs first in a full load, so its entries, links and organization
     keys are those of the full load, which the other reports read too.
     """
-    wh = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir, (TIMESHEET,))
     return R.workforce_allocation(wh.table("clockify_main"), wh.table("clockify_entities"), wh.table("organizations"))
 
 
+def weekly_hours_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly staff hours per partner organization over all accepted time entries."""
+    wh = loaded_warehouse(spark, data_dir, (TIMESHEET,))
+    return R.weekly_hours_by_organization(wh.table("clockify_main"), wh.table("clockify_entities"))
+
+
+def program_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many participants of the activity program come back, by month of joining."""
+    return R.program_retention(loaded_warehouse(spark, data_dir, (ACTIVITY,)).table("mim"))
+
+
 def demographic_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """People, responses and activities by race, gender, age decade and zip code."""
     _, p, cs, m = _facts(spark, data_dir)

@@ -76,16 +76,23 @@ def resolve_organizations(
     return stored.unionByName(added)
 
 
+def _attach(df: DataFrame, key: Column, lookup: DataFrame, match: str, id_col: str) -> DataFrame:
+    """Left join on a key; rows without one, often many, aren't shuffled into one task."""
+    found = df.where(key.isNotNull()).join(lookup, key == lookup[match], "left").drop(match)
+    none = df.where(key.isNull()).withColumn(id_col, F.lit(None).cast(lookup.schema[id_col].dataType))
+    return found.unionByName(none)
+
+
 def attach_organization(df: DataFrame, name_col: str, orgs: DataFrame, id_col: str = "organization_id") -> DataFrame:
     """Add the org_id of each row's stripped name, matched case-insensitively; null if none."""
     lookup = organization_lookup(orgs).withColumnRenamed("org_id", id_col)
-    return df.join(lookup, F.lower(df[name_col]) == lookup["_match"], "left").drop("_match")
+    return _attach(df, F.lower(df[name_col]), lookup, "_match", id_col)
 
 
 def attach_profile(df: DataFrame, key_col: str, profiles: DataFrame, id_col: str = "profile_id") -> DataFrame:
     """Add the profile_id of each row's email key; a null key gives a null id."""
     lookup = profile_lookup(profiles).withColumnRenamed("profile_id", id_col)
-    return df.join(lookup, df[key_col] == lookup["_key"], "left").drop("_key")
+    return _attach(df, df[key_col], lookup, "_key", id_col)
 
 
 def resolve_profiles(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions import split_list
+from carestar.functions.parse import wall_clock
 from carestar.operators.dimensions import (
     CHURCH,
     COMMUNITY_PARTNER,
@@ -50,28 +51,22 @@ class LoadResult:
     outcomes: DataFrame  # export_id, feed, status, records, fact_rows
 
 
-def _load_time(load_time) -> Column:
-    if load_time is None:
-        return F.lit(None).cast("timestamp_ntz")
-    if isinstance(load_time, Column):
-        return load_time.cast("timestamp_ntz")
-    return F.lit(load_time).cast("timestamp_ntz")
-
-
 def _fixed_time(spark: SparkSession, load_time) -> Column:
     """One timestamp for every row of a load, taken once when none is given."""
     if load_time is None:
         load_time = dt.datetime.now().replace(microsecond=0)
-    return _load_time(load_time)
+    return wall_clock(load_time)
 
 
 def _pending(wh: Warehouse, clean: DataFrame, feed: str, exports: DataFrame | None, token: str) -> DataFrame:
-    """Cleaned rows of exports without a recorded outcome (and, if given, in ``exports``).
+    """Cleaned rows of exports not loaded yet (and, if given, in ``exports``).
+
+    A rejected export is tried again, since its file may have been corrected.
 
     Staged once as a written table: the verdict, the accepted rows and the rejection
     report all read it, instead of re-running the cleaning three times.
     """
-    rows = clean.join(wh.recorded_exports(feed), "export_id", "left_anti")
+    rows = clean.join(wh.loaded_exports(feed), "export_id", "left_anti")
     if exports is not None:
         rows = rows.join(exports.select("export_id"), "export_id", "left_semi")
     return wh.stage(rows, "clean", token)
@@ -105,6 +100,11 @@ def _outcomes(verdict: DataFrame) -> DataFrame:
 
 
 def _finish(wh: Warehouse, token: str, rows: DataFrame, verdict: DataFrame, feed: str) -> LoadResult:
+    # An export that is rejected again is on record already.
+    known = wh.commits().where((F.col("feed") == F.lit(feed)) & (F.col("status") == F.lit("rejected")))
+    known = known.select("export_id").distinct().withColumn("_known", F.lit(True))
+    verdict = verdict.join(known, "export_id", "left").where(
+        ~(F.col("blocked") & F.coalesce("_known", F.lit(False)))).drop("_known")
     wh.write_rejections(_rejections(rows, verdict, feed), token)
     outcomes = _outcomes(verdict)
     wh.commit(outcomes, token)

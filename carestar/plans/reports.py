@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestar.functions import month_start
+from carestar.functions.parse import month_start, week_start
 
 
 def _count_by_profile(fact: DataFrame, name: str) -> DataFrame:
@@ -133,27 +133,25 @@ def activity_outcomes(activities: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def entry_shares(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """(entry id, org_id, share): each entry's hours split evenly over its distinct orgs.
+def entry_shares(entries: DataFrame, links: DataFrame, *carried: str) -> DataFrame:
+    """(entry id, org_id, share and ``carried`` entry columns): each entry's hours split evenly over its distinct orgs.
 
     Entries naming no organization get one row with a null org_id and the full hours.
     """
     distinct_links = links.select("row_id", "org_id").distinct()
     n = distinct_links.groupBy("row_id").agg(F.count(F.lit(1)).alias("_orgs"))
     per_org = distinct_links.join(n, "row_id")
-    e = entries.select("id", "duration_decimal")
+    e = entries.select("id", "duration_decimal", *carried)
     linked = e.join(per_org, e["id"] == per_org["row_id"], "left")
     return linked.select(
-        "id", "org_id",
+        "id", "org_id", *carried,
         (F.col("duration_decimal").cast("double") / F.coalesce(F.col("_orgs"), F.lit(1))).alias("share"),
     )
 
 
 def workforce_allocation(entries: DataFrame, links: DataFrame, orgs: DataFrame) -> DataFrame:
     """Hours per organization, project and task with even splits over organizations."""
-    shares = entry_shares(entries, links)
-    with_keys = shares.join(entries.select("id", "project", "task"), "id")
-    agg = with_keys.groupBy("org_id", "project", "task").agg(
+    agg = entry_shares(entries, links, "project", "task").groupBy("org_id", "project", "task").agg(
         F.sum("share").alias("hours"), F.count_distinct("id").alias("entries"))
     names = orgs.select("org_id", "org_name")
     return agg.join(names, "org_id", "left").select("org_id", "org_name", "project", "task", "hours", "entries")
@@ -187,3 +185,22 @@ def demographic_utilization(profiles: DataFrame, responses: DataFrame, activitie
         F.when(F.col("_gid") == 14, F.col("zip_code")),
     )
     return sets.select(dim.alias("dimension"), value.alias("value"), "people", "responses", "activities")
+
+
+def weekly_hours_by_organization(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Hours per week (from Monday) and organization, with even splits over organizations."""
+    shares = entry_shares(entries, links, "start_datetime")
+    return shares.groupBy(week_start(F.col("start_datetime")).alias("week_start"), "org_id").agg(
+        F.sum(F.coalesce("share", F.lit(0.0))).alias("hours"))
+
+
+def program_retention(activities: DataFrame) -> DataFrame:
+    """Per month of first activity: participants who are active so many months later."""
+    months = activities.where("profile_id is not null and date_of_activity is not null").select(
+        "profile_id", month_start(F.col("date_of_activity")).alias("month")).distinct()
+    first = months.groupBy("profile_id").agg(F.min("month").alias("cohort_month"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    active = months.join(first, "profile_id").groupBy("cohort_month", later.alias("months_since")).agg(
+        F.count("*").alias("participants"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_since", "participants", "cohort_size")

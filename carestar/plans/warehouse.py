@@ -162,9 +162,9 @@ class Warehouse:
         names = [st.getPath().getName() for st in fs.listStatus(hpath)]
         return [n.split("=", 1)[1] for n in names if n.startswith("batch=")]
 
-    def recorded_exports(self, feed: str | None = None) -> DataFrame:
-        """Exports that already have an outcome (loaded or rejected)."""
-        c = self.commits()
+    def loaded_exports(self, feed: str | None = None) -> DataFrame:
+        """Exports that a load has accepted."""
+        c = self.commits().where(F.col("status") == F.lit("loaded"))
         if feed is not None:
             c = c.where(F.col("feed") == F.lit(feed))
         return c.select("export_id").distinct()

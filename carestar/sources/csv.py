@@ -28,33 +28,6 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-# Survey questions (normalized header text) and the warehouse column each one becomes.
-SURVEY_RENAMES = {
-    "name:": "name",
-    "email_address": "email_address",
-    "prior_to_today's_visit,_when_was_the_last_time_you_visited_a_doctor?": "date_previous_doctor_visit",
-    "which_services_were_provided_to_you_today?": "services_provided",
-    "how_do_you_feel_about_the_health_issue_that_brought_you_to_bmhc?": "health_self_assessment",
-    "please_explain_the_reason_for_your_answer:": "self_health_assessment_narrative",
-    "what_is_your_overall_stress_level?": "stress_self_assessment",
-    "explain_the_reason_for_your_answer:": "stress_self_assessment_narrative",
-    "how_would_you_rate_your_overall_level_of_mental_health?": "mental_self_assessment",
-    "please_explain_the_reason_for_your_answer:.1": "mental_self_assessment_narrative",
-    "how_would_you_rate_your_overall_physical_health?": "physical_self_assessment",
-    "please_explain_the_reason_for_your_answer:.2": "physical_self_assessment_narrative",
-    "what_is_your_overall_impression_of_the_black_men's_health_clinic?": "overall_impression",
-    "did_the_medical_provider_meet_your_expectations?": "provider_expectations",
-    "please_explain_the_reason_for_your_answer:.3": "provider_expectations_narrative",
-    "did_the_medical_care_meet_your_needs?": "medical_needs_met",
-    "please_explain_the_reason_for_your_answer:.4": "medical_needs_met_narrative",
-    "did_the_outreach_&_engagement_team_provide_a_strong_support_system?": "outreach_support",
-    "please_explain_the_reason_for_your_answer:.5": "outreach_support_narrative",
-    "are_you_a_member_of_the_healthycuts™_program?": "grooming_program_member",
-    "are_you_a_movement_is_medicine_member?": "exercise_program_member",
-    "are_you_interested_in_potential_clinical_trial_opportunities?": "clinical_trial_interest",
-    "are_you_willing_to_complete_a_brief_survey?": "survey_interest",
-}
-
 
 def raw_header(spark: SparkSession, path: str) -> list[str]:
     """The header cells of one CSV file, exactly as written."""

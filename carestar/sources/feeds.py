@@ -104,22 +104,19 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that comes in fewer splits than the cluster has task slots.
+def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """One raw feed with its declared all-text schema, dealt out evenly.
 
-    Cleaning is CPU-bound text parsing, so an export stored as one large file (one row
-    group is one split) would otherwise be parsed by a single task. A scan of many files
-    already has enough splits and is returned as it is, without a shuffle.
+    Fails if the feed lacks a declared column; columns beyond those are ignored. Cleaning is
+    CPU-bound text parsing and exports may come as a few large files, so the rows are dealt
+    over ``spark.sql.shuffle.partitions`` tasks first.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """One raw feed with its declared all-text schema, spread over the task slots."""
-    return spread(spark.read.schema(feed_schema(feed)).parquet(table_path(data_dir, FEED_TABLES[feed])))
+    path = table_path(data_dir, FEED_TABLES[feed])
+    schema = feed_schema(feed)
+    missing = [c for c in schema.names if c not in spark.read.parquet(path).columns]
+    if missing:
+        raise ValueError(f"{FEED_TABLES[feed]} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def read_prior_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ import random
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from carestar.operators.dimensions import enrich_profiles, resolve_organizations, resolve_profiles
+from carestar.operators.dimensions import attach_profile
 from carestar.operators.graph import connected_components
 from carestar.operators.keys import dense_ids
 from carestar.session import stager
@@ -144,3 +147,19 @@ def test_enrich_profiles_newest_non_null_value_wins(spark):
     assert got["zed@x.org"].profile_id == 8
     new = got["new@x.org"]
     assert (new.profile_id, new.first_name, new.last_name, new.age, new.created_date) == (9, "Neo", "Name", 30, LOAD_TIME)
+
+
+@pytest.mark.parametrize("length", [71, 1000])
+def test_long_chain_is_one_component(spark, length):
+    names = [f"{length - i:05d}" for i in range(length)]
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    edges = spark.createDataFrame(
+        [(n, i + side) for i, n in enumerate(names) for side in (0, 1)], "node string, hub long")
+    got = connected_components(nodes, edges, stager(spark, "chain-test")).collect()
+    assert len(got) == length and {r["component"] for r in got} == {min(names)}
+
+
+def test_rows_without_a_key_get_no_id(spark):
+    profiles = spark.createDataFrame([(7, "a@x.org")], "profile_id long, email string")
+    rows = spark.createDataFrame([(1, "a@x.org"), (2, None), (3, "b@x.org")], "n int, key string")
+    assert {r["n"]: r["profile_id"] for r in attach_profile(rows, "key", profiles).collect()} == {1: 7, 2: None, 3: None}
