@@ -161,8 +161,8 @@ def main_texts(
         total = counts.groupBy("_host", "_node").agg(
             F.sum("_n").alias("_pages"), F.sum(F.col("_n") * F.log("_n")).alias("_s"))
         # -sum p log p over the pages, in units of log(pages): 0 if all are alike, 1 if none are.
-        return total.select("_host", "_node", "_pages", (
-            1 - F.col("_s") / (F.col("_pages") * F.log("_pages"))).alias(column))
+        share = F.try_divide(F.col("_s"), F.col("_pages") * F.log("_pages"))
+        return total.select("_host", "_node", "_pages", (1 - F.coalesce(share, F.lit(0.0))).alias(column))
 
     importance = entropies("_content").join(entropies("_style").drop("_pages"), ["_host", "_node"])
     low = importance.where(
