@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestar.session import stager
+
 LEAST_DICE = 0.8
 
 # Usual notices by SPDX identifier.
@@ -70,6 +72,8 @@ def find_licences(
     known = notices.select("licence", bigrams(F.col("text")).alias("_all")).distinct()
     known = known.select(
         "licence", F.xxhash64("_all").alias("_notice"), F.size("_all").alias("_size"), F.explode("_all").alias("_pair"))
+    # Staged, so that its size is known: a few notices are broadcast, a large table isn't.
+    known = stager(docs.sparkSession, "notices")(known)
     # 2 min / (a + b) >= d: the sizes differ by this factor at most.
     factor = (2 - least_dice) / least_dice
     bounds = known.agg(F.min("_size") / factor, F.max("_size") * factor).first()
