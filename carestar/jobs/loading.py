@@ -594,16 +594,12 @@ REFERENCE_SQL = {
     "surrogate_keys": NEW_SURVEY_KEYS_SQL,
     "apply_defaults": ADDED_ORGANIZATIONS_SQL,
     "load_all_feeds": FULL_LOAD_PROFILES_SQL,
-    "load_all": FULL_LOAD_PROFILES_SQL,
     "resume_pending_exports": PENDING_OUTCOMES_SQL,
     "resolve_organizations": ORGANIZATIONS_SQL,
     "dimension_bridge": ENTITY_BRIDGE_SQL,
     "load_timesheet_exports": TIMESHEET_FACT_SQL,
-    "load_timesheet": TIMESHEET_FACT_SQL,
     "load_activity_exports": ACTIVITY_FACT_SQL,
-    "load_activity": ACTIVITY_FACT_SQL,
     "load_survey_exports": SURVEY_FACT_SQL,
-    "load_survey": SURVEY_FACT_SQL,
     "resolve_profiles": SURVEY_PROFILES_SQL,
     "enrich_profiles": ENRICHED_PROFILES_SQL,
     "check_unique": REPEATED_KEYS_SQL,
