@@ -3,8 +3,8 @@
 Texts become sets of word shingles. Texts with one and the same set are one class, and
 only one text of each class goes on. Its MinHash signature is sorted in several orders,
 the trees of the forest. Texts that share a prefix in an order are neighbours; where a
-region of an order is crowded, a longer common prefix is asked for. Candidate pairs are
-confirmed on the full sets. A first search takes each text's closest neighbours. A second
+region of an order is crowded, a longer common prefix is asked for. A sketch of each set
+tells how alike neighbours are, and likely pairs are confirmed on the full sets. A first search takes each text's closest neighbours. A second
 one takes every pair of neighbours that the first left in different groups, so nothing
 that the regions hold goes untested, and no group's pairs are listed in full.
 """
@@ -23,13 +23,15 @@ from carestar.llm.word_hash import SPACED, hashed_words, mix
 from carestar.operators.graph import linked_components
 from carestar.session import stager
 
-HASHES = 128
+HASHES = 64
 TREES = 16
+LONGEST = 32  # signature values that an order sorts by
 DEPTH = 4  # common values that make two texts neighbours in an order
 CROWDED = 512  # texts in a region beyond which a longer common prefix is asked for
 CLOSEST = 3
-# A signature's estimate may fall short of the true similarity by this much.
-SLACK = 0.1
+BINS = 512  # places of a sketch, four bits each
+# A sketch's estimate may fall short of the true similarity by this much, over three deviations.
+SLACK = 0.06
 _SEEDS = np.random.default_rng(20_11).integers(1, 1 << 63, HASHES, np.uint64) | np.uint64(1)
 
 
@@ -37,7 +39,7 @@ def _orders() -> np.ndarray:
     """Signature positions by tree: each order starts with values of its own."""
     rng = np.random.default_rng(7)
     own = [np.arange(t * DEPTH, (t + 1) * DEPTH) for t in range(TREES)]
-    return np.array([np.r_[o, rng.permutation(np.setdiff1d(np.arange(HASHES), o))] for o in own])
+    return np.array([np.r_[o, rng.permutation(np.setdiff1d(np.arange(HASHES), o))][:LONGEST] for o in own])
 
 
 ORDERS = _orders()
@@ -63,6 +65,26 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mix(least) >> np.uint64(48)).astype(">u2").tobytes()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Four bits of the least hash in each range of hashes, as four planes; 0 is an empty range.
+
+    ``shingles`` are sorted, so the cost doesn't depend on the number of ranges.
+    """
+    ranges = (shingles >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    values = np.zeros(BINS, np.uint8)
+    values[ranges[first]] = 1 + shingles[first] % np.uint64(15)
+    return np.packbits([values >> plane & 1 for plane in range(4)], axis=1).tobytes()
+
+
+def likeness(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Estimated similarity of each set to one set, from their sketches as 64-bit words."""
+    apart, used = sketches ^ one, sketches | one
+    apart, used = (p[:, 0] | p[:, 1] | p[:, 2] | p[:, 3] for p in (apart, used))
+    equal = 1 - np.bitwise_count(apart).sum(axis=1) / np.bitwise_count(used).sum(axis=1)
+    return (equal - 1 / 15) * 15 / 14  # unequal hashes have equal bits once in 15 times
+
+
 def _text_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for _, words, offsets in hashed_words(texts.to_pylist(), SPACED):
         for a, b in zip(offsets[:-1], offsets[1:]):
@@ -72,14 +94,16 @@ def _text_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 def _marker(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, signatures = [], [], []
+            sizes, digests, signatures, sketches = [], [], [], []
             for s in _text_sets(batch.column(1), size):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 signatures.append(signature(s) if len(s) else None)
+                sketches.append(sketch(s) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(signatures, pa.binary())], names=["_id", "_n", "_digest", "_signature"])
+                 pa.array(signatures, pa.binary()), pa.array(sketches, pa.binary())],
+                names=["_id", "_n", "_digest", "_signature", "_sketch"])
 
     return run
 
@@ -94,17 +118,19 @@ def _full_sets(size: int):
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text and tree, with the signature in the tree's order."""
+    """One row per text and tree: the signature in the tree's order, then the sketch."""
     for batch in batches:
         trees = batch.column("_trees").to_pylist()
         row = np.repeat(np.arange(len(trees)), [len(t) for t in trees])
         tree = np.array([t for of_text in trees for t in of_text], np.int32)
         values = np.frombuffer(b"".join(batch.column("_signature").to_pylist()), ">u2").reshape(-1, HASHES)
         ordered = np.take_along_axis(values[row], ORDERS[tree], axis=1)
-        rows = batch.select(["_id", "_n"]).take(pa.array(row))
+        sketches = batch.column("_sketch").to_pylist()
+        rows = batch.select(["_id", "_n", "_group"]).take(pa.array(row))
         yield pa.RecordBatch.from_arrays(
-            [*rows.columns, pa.array(tree), pa.array([o.tobytes() for o in ordered], pa.binary())],
-            names=["_id", "_n", "_tree", "_order"])
+            [*rows.columns, pa.array(tree),
+             pa.array([o.tobytes() + sketches[r] for o, r in zip(ordered, row)], pa.binary())],
+            names=["_id", "_n", "_group", "_tree", "_order"])
 
 
 def _regions(values: np.ndarray, low: int, high: int, depth: int) -> Iterator[tuple[int, int]]:
@@ -113,7 +139,7 @@ def _regions(values: np.ndarray, low: int, high: int, depth: int) -> Iterator[tu
         if high - low > 1:
             yield low, high
         return
-    if depth == HASHES:  # equal signatures: ranges that overlap by one keep them linked
+    if depth == values.shape[1]:  # equal signatures and sketches: ranges that overlap by one keep them linked
         for at in range(low, high - 1, CROWDED - 1):
             yield at, min(high, at + CROWDED)
         return
@@ -123,14 +149,15 @@ def _regions(values: np.ndarray, low: int, high: int, depth: int) -> Iterator[tu
 
 
 def _neighbours(values, sizes, groups, least: float, closest: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of likely links in one sorted run of signatures."""
+    """Positions of likely links in one sorted run of signatures with sketches."""
+    sketches = np.ascontiguousarray(values[:, LONGEST:]).view(np.uint64).reshape(len(values), 4, -1)
     cuts = 1 + np.flatnonzero((values[1:, :DEPTH] != values[:-1, :DEPTH]).any(axis=1))
     for start, end in zip([0, *cuts], [*cuts, len(values)]):
         for low, high in _regions(values, start, end, DEPTH) if end - start > 1 else ():
-            own, n, group = values[low:high], sizes[low:high], groups[low:high]
+            own, n, group = sketches[low:high], sizes[low:high], groups[low:high]
             for i in range(len(own) - 1) if closest is None or len(own) <= closest + 1 else range(len(own)):
                 others = slice(0 if closest is not None and len(own) > closest + 1 else i + 1, None)
-                alike = (own[others] == own[i]).mean(axis=1)
+                alike = likeness(own[others], own[i])
                 fits = np.minimum(n[others], n[i]) >= (least + SLACK) * np.maximum(n[others], n[i]) - 1e-9
                 found = np.flatnonzero((alike >= least) & fits & (group[others] != group[i]))
                 if closest is not None and len(found) > closest:
@@ -144,7 +171,7 @@ def _candidates(least: float, closest: int | None):
         held = None
 
         def pairs(table: pa.Table) -> pa.RecordBatch:
-            values = np.frombuffer(b"".join(table["_order"].to_pylist()), ">u2").astype(np.uint16).reshape(-1, HASHES)
+            values = np.frombuffer(b"".join(table["_order"].to_pylist()), np.uint16).reshape(len(table), -1)
             ids = table["_id"].combine_chunks()
             sizes, groups = table["_n"].to_numpy(), np.unique(table["_group"].to_pandas(), return_inverse=True)[1]
             found = [*_neighbours(values, sizes, groups, least, closest)]
@@ -199,21 +226,22 @@ def near_duplicates(
     stage = stager(docs.sparkSession, "near-duplicates")
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("binary").alias("_text"))
-    marks = stage(texts.mapInArrow(_marker(shingle), f"_id {kind}, _n long, _digest binary, _signature binary"))
+    marks = stage(texts.mapInArrow(
+        _marker(shingle), f"_id {kind}, _n long, _digest binary, _signature binary, _sketch binary"))
     classes = marks.where("_id is not null and _digest is not null").groupBy("_digest").agg(
-        F.min("_id").alias("_id"), F.first("_n").alias("_n"), F.first("_signature").alias("_signature"))
+        F.min("_id").alias("_id"), F.first("_n").alias("_n"), F.first("_signature").alias("_signature"),
+        F.first("_sketch").alias("_sketch"))
     classes = stage(classes)
 
     prefix = F.array(*[F.substring("_signature", 2 * DEPTH * t + 1, 2 * DEPTH) for t in range(TREES)])
     keys = classes.select("_id", F.posexplode(prefix).alias("_tree", "_prefix"))
     shared = keys.groupBy("_tree", "_prefix").agg(F.count("*").alias("_many")).where("_many > 1")
     trees = keys.join(shared, ["_tree", "_prefix"]).groupBy("_id").agg(F.collect_list("_tree").alias("_trees"))
-    forest = stage(classes.join(trees, "_id").select("_id", "_n", "_trees", "_signature").mapInArrow(
-        _placed, f"_id {kind}, _n long, _tree int, _order binary"))
+    forest = stage(classes.join(trees, "_id").select("_id", "_n", "_trees", "_signature", "_sketch"))
 
     # Merge joins at every size: texts and sets are too large to send to all executors, and
     # the ids they are joined with grow with the input.
-    sets = stage(texts.join(forest.select("_id").distinct().hint("merge"), "_id").dropDuplicates(["_id"]).mapInArrow(
+    sets = stage(texts.join(forest.select("_id").hint("merge"), "_id").dropDuplicates(["_id"]).mapInArrow(
         _full_sets(shingle), f"_id {kind}, _set binary"))
 
     def linked(groups: DataFrame | None, closest: int | None, tested: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -221,6 +249,7 @@ def near_duplicates(
         if groups is not None:
             rows = forest.join(groups, forest["_id"] == groups["node"], "left").select(
                 *forest.columns, F.coalesce("component", "_id").alias("_group"))
+        rows = rows.mapInArrow(_placed, f"_id {kind}, _n long, _group {kind}, _tree int, _order binary")
         rows = rows.repartitionByRange("_tree", "_order").sortWithinPartitions("_tree", "_order")
         pairs = rows.mapInArrow(_candidates(percent / 100 - SLACK, closest), f"_a {kind}, _b {kind}")
         pairs = pairs.select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")).distinct()
