@@ -192,6 +192,11 @@ def week_start(ts: Column) -> Column:
     return F.date_trunc("week", ts).cast("date")
 
 
+def wall_seconds(ts: Column) -> Column:
+    """Seconds of a timestamp_ntz since 1970, whatever the session's time zone."""
+    return F.datediff(ts, F.lit("1970-01-01")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def wall_clock(value: dt.datetime | Column | None) -> Column:
     """A given time as timestamp_ntz, whatever the time zone of machine or session."""
     if isinstance(value, Column):

@@ -11,7 +11,7 @@ from carestar.functions import text as X
 from carestar.jobs.common import loaded_warehouse
 from carestar.operators.graph import connected_components
 from carestar.plans import analysis as A
-from carestar.plans.cleaning import ACTIVITY_SENTINELS
+from carestar.plans.cleaning import ACTIVITY_SENTINELS, activity_profile_rows, clean_activity, clean_survey
 from carestar.session import stager
 from carestar.sources.feeds import (
     ACTIVITY,
@@ -21,6 +21,7 @@ from carestar.sources.feeds import (
     TIMESHEET,
     read_export_log,
     read_feed,
+    read_prior_profiles,
 )
 
 
@@ -151,6 +152,32 @@ def staff_hours_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.staff_hours_by_month(read_feed(spark, data_dir, TIMESHEET))
 
 
+def ratings_before_after_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's self-ratings before and after they joined the activity program."""
+    wh = loaded_warehouse(spark, data_dir, (ACTIVITY, SURVEY))
+    return A.ratings_before_after_activity(wh.table("client_satisfaction"), wh.table("mim"))
+
+
+def overlapping_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a staff member logged several time entries at once."""
+    return A.overlapping_entries(read_feed(spark, data_dir, TIMESHEET), stager(spark, "overlaps"))
+
+
+def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every earlier state of a person's profile, with the exports that changed it."""
+    wh = loaded_warehouse(spark, data_dir, (ACTIVITY,))
+    forms = activity_profile_rows(clean_activity(read_feed(spark, data_dir, ACTIVITY))).join(
+        wh.loaded_exports(ACTIVITY), "export_id", "left_semi")
+    return A.profile_versions(read_prior_profiles(spark, data_dir), forms, wh.table("profiles"))
+
+
+def narrative_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each theme of the survey's free-text explanations is, per question and month."""
+    from carestar.plans.themes import narrative_themes as themes
+
+    return themes(clean_survey(read_feed(spark, data_dir, SURVEY)), stager(spark, "themes"))
+
+
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what some jobs above return, over the raw tables by name; tests.
 
@@ -282,7 +309,29 @@ def _clusters_sql() -> str:
 # Emails linked directly or through others by a shared ten-digit phone number.
 CLUSTERS_SQL = _clusters_sql()
 
+def _overlaps_sql() -> str:
+    content = ", ".join(S.q(c) for c in FEED_COLUMNS[TIMESHEET])
+    start, end = (S.timestamp(f"{S.null_tokens(S.q(f'{side}_date'))} || ' ' || {S.null_tokens(S.q(f'{side}_time'))}", *S.MDY_12H)
+                  for side in ("start", "end"))
+    before = "OVER (PARTITION BY k ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        f"WITH d AS (SELECT DISTINCT {content} FROM timesheet_entries), "
+        f"e AS (SELECT lower({S.strip(S.q('email'))}) AS k, {start} AS s, {end} AS t FROM d), "
+        f"o AS (SELECT *, coalesce(s >= max(t) {before}, true) AS opens FROM e WHERE k IS NOT NULL AND s < t), "
+        f"n AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY k ORDER BY s, opens DESC "
+        f"ROWS UNBOUNDED PRECEDING) AS stretch FROM o), "
+        f"g AS (SELECT k, min(s) AS s, max(t) AS t, count(*) AS n, CAST(sum(date_diff('second', s, t)) AS BIGINT) AS logged "
+        f"FROM n GROUP BY k, stretch) "
+        f"SELECT k AS staff_email, s AS stretch_start, t AS stretch_end, n AS entries, logged / 3600 AS logged_hours, "
+        f"(logged - date_diff('second', s, t)) / 3600 AS excess_hours FROM g WHERE n > 1"
+    )
+
+
+# Stretches of a staff member's time entries that overlap, directly or through others.
+OVERLAPS_SQL = _overlaps_sql()
+
 REFERENCE_SQL = {
+    "overlapping_time_entries": OVERLAPS_SQL,
     "identity_clusters": CLUSTERS_SQL,
     "billing_summary": BILLING_SQL,
     "vitals_change": VITALS_CHANGE_SQL,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import parse as P
 from carestar.functions import text as X
+from carestar.operators.dimensions import PROFILE_ATTRIBUTES, profile_lookup
+from carestar.plans.cleaning import RATINGS
 from carestar.plans.reports import entry_shares
 
 
@@ -160,3 +162,78 @@ def late_records(events: DataFrame, exports: DataFrame, feed_name: str) -> DataF
     return e.join(x, "export_id").where(F.col("event_date") < F.col("period_start")).select(
         F.lit(feed_name).alias("feed"), "record_no", "export_id", "event_date",
         F.datediff("period_start", "event_date").alias("days_late"))
+
+
+def ratings_before_after_activity(responses: DataFrame, activities: DataFrame) -> DataFrame:
+    """Per profile and self-rating: mean rating up to the first activity and after it.
+
+    Only ratings from 1 to 5 count, and only where there is one on each side.
+    """
+    joined = activities.where("profile_id is not null and date_of_activity is not null").groupBy("profile_id").agg(
+        F.min("date_of_activity").alias("first_activity"))
+    ratings = responses.select("profile_id", F.to_date("timestamp").alias("_day"), *RATINGS).join(joined, "profile_id").select(
+        "profile_id", "first_activity", (F.col("_day") <= F.col("first_activity")).alias("_before"), *RATINGS,
+    ).unpivot(["profile_id", "first_activity", "_before"], list(RATINGS), "question", "_rating")
+    before, rating = F.col("_before"), F.col("_rating")
+    return ratings.where(rating.between(1, 5)).groupBy("profile_id", "question", "first_activity").agg(
+        F.count_if(before).alias("ratings_before"), F.count_if(~before).alias("ratings_after"),
+        F.avg(F.when(before, rating)).alias("mean_before"), F.avg(F.when(~before, rating)).alias("mean_after"),
+    ).where("ratings_before > 0 and ratings_after > 0").select(
+        "profile_id", "question", "first_activity", "ratings_before", "ratings_after", "mean_before", "mean_after")
+
+
+def overlapping_entries(entries: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stretches of time in which a staff member logged two or more entries at once.
+
+    Copies of an entry count once. An entry opens a new stretch if everything before it has
+    ended. That is worked out per staff member and day; what earlier days leave open comes
+    from a table with one row per day, so a busy staff member is spread over many tasks.
+    """
+    content = [c for c in entries.columns if c not in ("record_no", "export_id")]
+    start, end = (P.combine_date_time(X.null_tokens(f"{side}_date"), X.null_tokens(f"{side}_time")) for side in ("start", "end"))
+    spans = stage(entries.select(content).distinct().select(
+        F.lower(X.strip("email")).alias("staff_email"), start.alias("_start"), end.alias("_end"),
+    ).where("staff_email is not null and _start < _end").withColumn("_day", F.to_date("_start")))
+
+    by_day = Window.partitionBy("staff_email", "_day").orderBy("_start")
+    earlier_days = Window.partitionBy("staff_email").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+
+    def from_earlier_days(df: DataFrame, column: str, name: str) -> DataFrame:
+        days = df.groupBy("staff_email", "_day").agg(F.max(column).alias("_last"))
+        return df.join(days.select("staff_email", "_day", F.max("_last").over(earlier_days).alias(name)), ["staff_email", "_day"])
+
+    ended = F.greatest(F.max("_end").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), "_open_until")
+    opened = from_earlier_days(spans, "_end", "_open_until").withColumn(
+        "_opens", F.when(F.coalesce(F.col("_start") >= ended, F.lit(True)), F.col("_start")))
+    stretches = from_earlier_days(opened, "_opens", "_opened_before").withColumn(
+        "stretch_start", F.coalesce(F.max("_opens").over(by_day), "_opened_before"))
+    seconds = P.wall_seconds(F.col("_end")) - P.wall_seconds(F.col("_start"))
+    found = stretches.groupBy("staff_email", "stretch_start").agg(
+        F.max("_end").alias("stretch_end"), F.count("*").alias("entries"), F.sum(seconds).alias("_logged")).where("entries > 1")
+    span = P.wall_seconds(F.col("stretch_end")) - P.wall_seconds(F.col("stretch_start"))
+    return found.select(
+        "staff_email", "stretch_start", "stretch_end", "entries", (F.col("_logged") / 3600).alias("logged_hours"),
+        ((F.col("_logged") - span) / 3600).alias("excess_hours"))
+
+
+def profile_versions(stored: DataFrame, forms: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every state that a profile went through as activity exports were applied in turn.
+
+    ``stored`` has the profiles before the first export, ``profiles`` the ids of all.
+    ``forms`` has ``key``, ``export_id``, ``record_no`` and the attributes. They are reduced to one row per
+    person and export before the shuffle, so that a key on many forms stays small.
+    """
+    latest = [F.max_by(a, F.when(F.col(a).isNotNull(), F.col("record_no"))).alias(a) for a in PROFILE_ATTRIBUTES]
+    changes = forms.where("key is not null").groupBy("key", "export_id").agg(*latest)
+    lookup = profile_lookup(profiles)
+    changes = changes.join(lookup, changes["key"] == lookup["_key"])
+    states = stored.withColumn("export_id", F.lit(None).cast("long")).select("profile_id", "export_id", *PROFILE_ATTRIBUTES)
+    states = states.unionByName(changes.select(states.columns))
+
+    order = Window.partitionBy("profile_id").orderBy(F.col("export_id").asc_nulls_first())
+    states = states.select("profile_id", "export_id", F.struct(
+        *[F.last(a, ignorenulls=True).over(order).alias(a) for a in PROFILE_ATTRIBUTES]).alias("_state"))
+    changed = states.withColumn("_before", F.lag("_state").over(order)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "profile_id", F.row_number().over(order).alias("version"), F.col("export_id").alias("from_export_id"),
+        F.lead("export_id").over(order).alias("to_export_id"), "_state.*")

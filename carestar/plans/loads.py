@@ -11,6 +11,7 @@ only when its commit record is written, after every table file (see ``warehouse`
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,11 @@ from carestar.operators.dimensions import (
 from carestar.operators.keys import dense_ids
 from carestar.plans import cleaning as C
 from carestar.plans.warehouse import Warehouse
+from carestar.session import stager
+from carestar.sources.csv import read_export_files
 from carestar.sources.feeds import (
     ACTIVITY,
+    FEED_COLUMNS,
     SURVEY,
     TIMESHEET,
     read_feed,
@@ -232,3 +236,24 @@ def load_feeds(
         raw = read_feed(wh.spark, data_dir, feed)
         results.append(LOADERS[feed](wh, raw, load_time=load_time, exports=exports))
     return results
+
+
+def load_csv_feeds(
+    wh: Warehouse,
+    folders: Mapping[str, str],
+    renames: Mapping[str, Mapping[str, str]] | None = None,
+    load_time=None,
+) -> list[LoadResult]:
+    """Load feeds from the CSV files of their exports, in order over shared dimensions.
+
+    ``folders`` names each feed's folder and ``renames`` its header names that differ from
+    the columns (see ``read_export_files``). Exports loaded earlier are skipped. New ones
+    must have higher ids, because records are numbered in the order of exports.
+    """
+    results = []
+    for feed in FEED_ORDER:
+        if feed in folders:
+            raw = read_export_files(
+                wh.spark, folders[feed], FEED_COLUMNS[feed], stager(wh.spark, f"{feed}-csv"), (renames or {}).get(feed))
+            results.append(LOADERS[feed](wh, raw, load_time=load_time))
+    return results

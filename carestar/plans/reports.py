@@ -204,3 +204,15 @@ def program_retention(activities: DataFrame) -> DataFrame:
         F.count("*").alias("participants"))
     sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     return active.join(sizes, "cohort_month").select("cohort_month", "months_since", "participants", "cohort_size")
+
+
+def fact_overview(entries: DataFrame, activities: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per fact of the three feeds: its keys, time and free text."""
+    none = F.lit(None).cast("long")
+    return entries.select(
+        F.lit("timesheet").alias("feed"), F.col("id").alias("fact_id"), none.alias("profile_id"),
+        none.alias("organization_id"), F.col("start_datetime").alias("recorded_at"), F.col("description").alias("narrative"),
+    ).union(activities.select(
+        F.lit("activity"), "activity_id", "profile_id", "organization_id", "timestamp", "learning_outcome",
+    )).union(responses.select(
+        F.lit("survey"), "response_id", "profile_id", none, "timestamp", "medical_needs_met_narrative"))

@@ -9,7 +9,7 @@ becomes a declared all-string schema, so nothing is inferred.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,3 +92,40 @@ def read_csv_export(
         F.monotonically_increasing_id().alias("_row_id"),
     )
     return file_ordinals(stage(scan), "_ord")
+
+
+def read_export_files(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    stage: Callable[[DataFrame], DataFrame],
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """All exports of a feed: record_no, export_id and the given text columns.
+
+    Export n has one or more headered files anywhere below ``folder``/export_id=n, whose
+    paths sort in record order. Records are numbered by export, file and place. ``renames``
+    leads from normalized header names to columns. Fails if the files have different
+    headers or lack a column; further columns are ignored.
+    """
+    cells = spark.read.options(**CSV_OPTIONS).csv(folder)
+    scan = stage(cells.select(
+        "*",
+        F.concat(F.lpad(F.col("export_id").cast("string"), 20, "0"), F.col("_metadata.file_path")).alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row_id"),
+    ))
+    places = [c for c in scan.columns if c.startswith("_c")]
+    first = scan.groupBy("_file").agg(F.min("_row_id").alias("_row_id"))
+    headers = scan.join(first, ["_file", "_row_id"]).select(
+        F.array(*[F.coalesce(c, F.lit("")) for c in places]).alias("header")).distinct().limit(2).collect()
+    if len(headers) != 1:
+        raise ValueError(f"the files below {folder} have {'different headers' if headers else 'no header'}")
+    names = column_names(spark, headers[0]["header"], renames)
+    missing = [c for c in columns if c not in names]
+    if missing:
+        raise ValueError(f"the files below {folder} lack the columns {', '.join(missing)}")
+    records = scan.join(first, ["_file", "_row_id"], "left_anti").select(
+        F.col("export_id").cast("long").alias("export_id"), "_file", "_block", "_row_id",
+        *[F.col(places[names.index(c)]).alias(c) for c in columns])
+    return file_ordinals(records, "record_no").select("record_no", "export_id", *columns)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from carestar.functions import parse as P
 from carestar.functions import text as X
 from carestar.jobs import analyses
-from carestar.plans.cleaning import ACTIVITY_SENTINELS
+from carestar.plans import analysis as A
+from carestar.plans.cleaning import ACTIVITY_SENTINELS, RATINGS
+from carestar.plans.themes import NARRATIVES, narrative_themes
+from carestar.session import stager
 from carestar.sources.feeds import ACTIVITY, read_feed
 
 
@@ -45,3 +50,90 @@ def test_approx_vitals_quantiles_match_exact_ranks(spark, small_dir):
             # The smallest value with at least q of the readings at or below it.
             exact = values[max(0, math.ceil(q * n) - 1)]
             assert value == exact, (month, q, value, exact)
+
+
+ATTRIBUTES = ("first_name", "last_name", "phone_number", "age", "gender", "race", "zip_code")
+FORM = "key string, export_id long, record_no long, first_name string, last_name string, phone_number string, " \
+       "age int, gender string, race string, zip_code string"
+
+
+def test_profile_versions_equal_exports_applied_in_turn(spark):
+    rng = random.Random(4)
+    forms = [
+        (rng.choice(["a@x.org", "b@x.org", "c@x.org", None]), i // 12, i, *[rng.choice([None, None, "Ann", "ann "]) for _ in range(3)],
+         rng.choice([None, None, 40, 41]), *[rng.choice([None, None, None, "x"]) for _ in range(3)])
+        for i in range(1, 120)]
+    stored = [(1, "a@x.org", "Ann", None, None, 40, None, None, None), (2, "quiet@x.org", *[None] * 7)]
+    people = "profile_id long, email string, " + FORM.split("record_no long, ")[1]
+    ids = {"a@x.org": 1, "quiet@x.org": 2, "b@x.org": 3, "c@x.org": 4}
+    found = A.profile_versions(
+        spark.createDataFrame(stored, people), spark.createDataFrame(forms, FORM),
+        spark.createDataFrame([(i, e) for e, i in ids.items()], "profile_id long, email string"))
+
+    states = {row[0]: [(None, list(row[2:]))] for row in stored}
+    for export in range(10):
+        now = {}
+        for key, _, _, *values in (f for f in forms if f[1] == export and f[0]):
+            history = states.get(ids[key])
+            state = now.setdefault(ids[key], list(history[-1][1]) if history else [None] * 7)
+            state[:] = [new if new is not None else old for new, old in zip(values, state)]
+        for person, state in now.items():
+            history = states.setdefault(person, [])
+            if not history or history[-1][1] != state:
+                history.append((export, state))
+    expected = {
+        (person, i + 1, start, history[i + 1][0] if i + 1 < len(history) else None, *state)
+        for person, history in states.items() for i, (start, state) in enumerate(history)}
+    assert {tuple(r) for r in found.collect()} == expected
+    assert found.count() == len(expected) > 20
+
+
+def test_ratings_before_and_after_activity(spark):
+    day = dt.date(2025, 3, 1)
+    activities = spark.createDataFrame(
+        [(1, day), (1, dt.date(2025, 5, 1)), (2, None), (3, day), (None, day)], "profile_id long, date_of_activity date")
+    responses = spark.createDataFrame([
+        (1, dt.datetime(2025, 3, 1, 23, 0), 2, 3, None, 99), (1, dt.datetime(2025, 2, 1), 3, None, None, 4),
+        (1, dt.datetime(2025, 3, 2), 5, None, 4, 4), (2, dt.datetime(2025, 3, 2), 5, 5, 5, 5),
+        (3, dt.datetime(2025, 3, 2), 5, 5, 5, 5), (None, dt.datetime(2025, 1, 2), 5, 5, 5, 5),
+    ], "profile_id long, timestamp timestamp_ntz, " + ", ".join(f"{r} int" for r in RATINGS))
+    rows = A.ratings_before_after_activity(responses, activities.union(activities)).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (1, "health_self_assessment", day, 2, 1, 2.5, 5.0), (1, "physical_self_assessment", day, 1, 1, 4.0, 4.0)]
+
+
+def test_overlapping_entries_across_days_and_copies(spark, scratch_dir):
+    def entry(n, email, start, end, project="p"):
+        return (n, 1, email, project, *start.split(" ", 1), *end.split(" ", 1))
+
+    rows = [
+        # Two days and a half in one entry hold short ones of later days.
+        entry(1, "Sam@x.org", "01/06/2025 09:00:00 AM", "01/08/2025 09:00:00 PM"),
+        entry(2, " sam@x.org ", "01/07/2025 09:00:00 AM", "01/07/2025 10:00:00 AM"),
+        entry(3, "sam@x.org", "01/08/2025 08:00:00 PM", "01/08/2025 10:00:00 PM"),
+        entry(4, "sam@x.org", "01/08/2025 10:00:00 PM", "01/08/2025 11:00:00 PM"),  # only touches
+        entry(5, "sam@x.org", "01/09/2025 10:00:00 AM", "01/09/2025 11:00:00 AM"),
+        entry(6, "sam@x.org", "01/09/2025 10:00:00 AM", "01/09/2025 11:00:00 AM"),  # a copy
+        entry(7, "kim@x.org", "01/09/2025 10:00:00 AM", "01/09/2025 11:00:00 AM"),
+        entry(8, "kim@x.org", "01/09/2025 10:00:00 AM", "01/09/2025 11:00:00 AM", "other"),
+        entry(9, "kim@x.org", "01/09/2025 10:00:00 AM", "01/09/2025 10:00:00 AM", "empty"),
+        entry(10, "kim@x.org", "2025-01-09 10:00:00 AM", "01/09/2025 10:30:00 AM", "no date"),
+    ]
+    df = spark.createDataFrame(rows, "record_no long, export_id long, email string, project string, start_date string, "
+                                     "start_time string, end_date string, end_time string")
+    found = A.overlapping_entries(df, stager(spark, "overlaps")).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("kim@x.org", dt.datetime(2025, 1, 9, 10), dt.datetime(2025, 1, 9, 11), 2, 2.0, 1.0),
+        ("sam@x.org", dt.datetime(2025, 1, 6, 9), dt.datetime(2025, 1, 8, 22), 3, 63.0, 2.0),
+    ]
+
+
+def test_narrative_themes_count_every_explanation(spark):
+    texts = ["long wait for the doctor", "a long wait again", "kind staff", "the staff was kind", " ", None]
+    rows = [(dt.datetime(2025, 1, 2), *[text if i < 2 else None for i in range(len(NARRATIVES))]) for text in texts]
+    df = spark.createDataFrame(rows, "_timestamp timestamp_ntz, " + ", ".join(f"{c} string" for c in NARRATIVES))
+    found = narrative_themes(df, stager(spark, "themes"), themes=2).collect()
+    assert {(r.question, r.month) for r in found} == {(q, dt.date(2025, 1, 1)) for q in list(NARRATIVES.values())[:2]}
+    assert sum(r.explanations for r in found) == 8 and abs(sum(r.share for r in found) - 2) < 1e-9
+    assert {r.explanations for r in found} == {2}
+    assert narrative_themes(df.limit(0), stager(spark, "themes")).count() == 0
