@@ -2,11 +2,14 @@
 
 Texts become sets of word shingles. Texts with one and the same set are one class, and
 only one text of each class goes on. Its MinHash signature is sorted in several orders,
-the trees of the forest. Texts that share a prefix in an order are neighbours; where a
-region of an order is crowded, a longer common prefix is asked for. A sketch of each set
-tells how alike neighbours are, and likely pairs are confirmed on the full sets. A first search takes each text's closest neighbours. A second
-one takes every pair of neighbours that the first left in different groups, so nothing
-that the regions hold goes untested, and no group's pairs are listed in full.
+the trees of the forest. Texts that share a prefix in an order are neighbours. A sketch of
+each set tells how alike neighbours are, and likely pairs are confirmed on the full sets.
+
+A first search takes each text's closest neighbours. In a crowded region of an order it
+looks for them among texts with a longer common prefix, and links every text with one that
+stands for those like it, whatever their prefixes. A second search takes every pair of
+neighbours that the first left in different groups, so nothing that the regions hold goes
+untested, and no group's pairs are listed in full.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ HASHES = 64
 TREES = 16
 LONGEST = 32  # signature values that an order sorts by
 DEPTH = 4  # common values that make two texts neighbours in an order
-CROWDED = 512  # texts in a region beyond which a longer common prefix is asked for
+CROWDED = 512  # texts in a region beyond which the closest ones have a longer common prefix
 CLOSEST = 3
 BINS = 512  # places of a sketch, four bits each
 # A sketch's estimate may fall short of the true similarity by this much, over three deviations.
@@ -148,11 +151,49 @@ def _regions(values: np.ndarray, low: int, high: int, depth: int) -> Iterator[tu
         yield from _regions(values, a, b, depth + 1)
 
 
+def _likely(sketches: np.ndarray, sizes: np.ndarray, one: np.ndarray, size: int, least: float) -> np.ndarray:
+    """Which sets may be linked with one set of ``size``."""
+    fits = np.minimum(sizes, size) >= (least + SLACK) * np.maximum(sizes, size) - 1e-9
+    return fits & (likeness(sketches, one) >= least)
+
+
+def _stars(sketches: np.ndarray, sizes: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links of every text with the first one that stands for texts like it."""
+    rest = np.arange(len(sizes))
+    while len(rest) > 1:
+        near = _likely(sketches[1:], sizes[1:], sketches[0], sizes[0], least)
+        if near.any():
+            yield np.full(near.sum(), rest[0]), rest[1:][near]
+            rest, sketches, sizes = rest[1:][~near], sketches[1:][~near], sizes[1:][~near]
+        else:
+            rest, sketches, sizes = rest[1:], sketches[1:], sizes[1:]
+
+
+def _between(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least: float
+             ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All likely links between groups; the largest group comes last and is compared with nothing more."""
+    _, group, many = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort((group, many[group]))
+    sketches, sizes, group = sketches[order], sizes[order], group[order]
+    ends = np.append(1 + np.flatnonzero(np.diff(group)), len(group))
+    for start, end in zip([0, *ends], ends[:-1]):
+        for i in range(start, end):
+            found = end + np.flatnonzero(_likely(sketches[end:], sizes[end:], sketches[i], sizes[i], least))
+            if len(found):
+                yield np.full(len(found), order[i]), order[found]
+
+
 def _neighbours(values, sizes, groups, least: float, closest: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of likely links in one sorted run of signatures with sketches."""
     sketches = np.ascontiguousarray(values[:, LONGEST:]).view(np.uint64).reshape(len(values), 4, -1)
     cuts = 1 + np.flatnonzero((values[1:, :DEPTH] != values[:-1, :DEPTH]).any(axis=1))
     for start, end in zip([0, *cuts], [*cuts, len(values)]):
+        if end - start > CROWDED:
+            whole = sketches[start:end], sizes[start:end]
+            for left, right in _between(*whole, groups[start:end], least) if closest is None else _stars(*whole, least):
+                yield start + left, start + right
+            if closest is None:
+                continue
         for low, high in _regions(values, start, end, DEPTH) if end - start > 1 else ():
             own, n, group = sketches[low:high], sizes[low:high], groups[low:high]
             for i in range(len(own) - 1) if closest is None or len(own) <= closest + 1 else range(len(own)):
@@ -182,10 +223,10 @@ def _candidates(least: float, closest: int | None):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
-            # The last region may go on in the next batch; a very large one is worked off in parts.
+            # The last region may go on in the next batch.
             region = np.array([o[: 2 * DEPTH] for o in table["_order"].to_pylist()])
             tail = np.flatnonzero((region != region[-1]) | (table["_tree"].to_numpy() != table["_tree"][-1].as_py()))
-            cut = tail[-1] + 1 if len(tail) else (len(table) if len(table) > 20_000 else 0)
+            cut = tail[-1] + 1 if len(tail) else 0
             held = table.slice(cut)
             if cut:
                 yield pairs(table.slice(0, cut))
