@@ -2,9 +2,9 @@
 
 Every text is searched for assignments, access keys and long hexadecimal runs. Then a
 worklist unwraps what is percent-encoded, escaped as Unicode, base64 or compressed, and
-searches each layer in turn, until no new layer appears. Layers seen before are skipped,
-so encodings that lead back to themselves end. Each decoded character remembers the
-stretch of the original text that it came from.
+searches each layer in turn, until no new layer appears. A layer seen before at the same
+place is skipped, so encodings that lead back to themselves end. Each decoded character
+remembers the stretch of the original text that it came from.
 """
 
 from __future__ import annotations
@@ -139,14 +139,15 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
 
 def hidden_secrets(text: str, plain: list[Span]) -> list[Span]:
     """Secrets in decoded layers, as stretches of the original text that ``plain`` lacks."""
-    found, seen = set(), {text}
+    found, seen = set(), {(text, 0, len(text))}
     # Positions map to themselves in the original text.
     work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
     while work:
         for layer in _decoded(work.pop()):
-            if layer.text in seen:
+            place = (layer.text, *layer.span(0, len(layer.text))) if layer.text else None
+            if place is None or place in seen:
                 continue
-            seen.add(layer.text)
+            seen.add(place)
             work.append(layer)
             for start, end, kind in plain_secrets(layer.text):
                 a, b = layer.span(start, end)
