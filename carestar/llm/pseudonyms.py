@@ -16,10 +16,12 @@ ROUNDS = 8
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}"
 _ISO_DATE = r"(?:19|20)\d\d-\d\d-\d\d"
-_DAY_DATE = r"\d\d([/.])\d\d\1(?:19|20)\d\d"
-_CARD = r"\d(?:[ -]?\d){12,18}"
+_DAY_DATE = r"\d\d?([/.])\d\d?\1(?:19|20)\d\d"
+# The usual groupings come first, so that a number after the card isn't drawn in.
+_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d(?:[ -]?\d){12,18}"
 _SOCIAL = r"\d{3}-\d{2}-\d{4}"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
+# Ten digits in a row that start with 1 are mostly times in seconds.
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|[02-9]\d{9})"
 PERSONAL = rf"(?<![\w.+-])(?:{_EMAIL}|{_IP}|{_ISO_DATE}|{_DAY_DATE}|{_SOCIAL}|{_CARD}|{_PHONE})(?![\w-])"
 # Days from 1900 to 2099, as the product of two sides for the network.
 _FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
@@ -83,7 +85,11 @@ def _card(text: Column, key: str) -> Column:
         body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
         return _once(body, lambda b: F.concat(b, F.pmod(-_check_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
 
-    return F.when(_check_sum(_digits(text)) % 10 == 0, _once(_once(_digits(text), changed), lambda d: _with_digits(text, d)))
+    # A security code or date may follow the card: without a right check digit, try fewer groups.
+    runs = F.array(text, F.regexp_replace(text, r"[ -]\d+$", ""), F.regexp_replace(text, r"[ -]\d+[ -]\d+$", ""))
+    valid = F.filter(runs, lambda r: (F.length(_digits(r)) >= 13) & (_check_sum(_digits(r)) % 10 == 0))
+    return F.get(F.transform(valid, lambda r: F.concat(
+        _once(_once(_digits(r), changed), lambda d: _with_digits(r, d)), F.substring(text, F.length(r) + 1, F.length(text)))), 0)
 
 
 def _ip(text: Column, key: str) -> Column:
@@ -127,6 +133,8 @@ def pseudonym(text: Column, key: str) -> Column:
         .when(whole(_ISO_DATE), _date(text, "yyyy-MM-dd", key))
         .when(whole(r"\d\d/\d\d/\d{4}"), F.coalesce(_date(text, "MM/dd/yyyy", key), _date(text, "dd/MM/yyyy", key)))
         .when(whole(r"\d\d\.\d\d\.\d{4}"), _date(text, "dd.MM.yyyy", key))
+        .when(whole(r"\d\d?/\d\d?/\d{4}"), F.coalesce(_date(text, "M/d/yyyy", key), _date(text, "d/M/yyyy", key)))
+        .when(whole(r"\d\d?\.\d\d?\.\d{4}"), _date(text, "d.M.yyyy", key))
         .when(whole(_SOCIAL), _last_digits(text, 9, key, "social"))
         .when(whole(_CARD), _card(text, key))
         .otherwise(_last_digits(text, 10, key, "phone")),
