@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
-
-from carestar.llm import near_dedup
 from carestar.llm.near_dedup import near_duplicates
 
 
