@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm.decontamination import benchmark_matches
 from carestar.llm.exact_dedup import exact_duplicates
+from carestar.llm.infilling import fill_in_middle, original_text
 from carestar.llm.language_id import identify_languages
 from carestar.llm.licences import find_licences
 from carestar.llm.main_text import main_texts
@@ -95,3 +96,11 @@ def pseudonymise_corpus(spark: SparkSession, data_dir: str, key: str = "clinic c
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, with its length in characters."""
     return main_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def rearrange_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with checksums of it and of the text restored from it."""
+    found = fill_in_middle(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text("output", "form"), 256).alias("restored_sha256"))
