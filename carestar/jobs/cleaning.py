@@ -279,7 +279,7 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every blocking cell of the three feeds, with the rule it breaks."""
     out = None
     for feed in (TIMESHEET, ACTIVITY, SURVEY):
-        clean = C.CLEANERS[feed](_feed(spark, data_dir, feed))
+        clean = C.CLEANERS[feed](read_feed(spark, data_dir, feed, spread=True))
         v = clean.select(F.lit(feed).alias("feed"), "export_id", "record_no", F.explode_outer("violations").alias("v")).where(
             F.col("v").isNotNull()).select("feed", "export_id", "record_no", "v.column_name", "v.rule")
         out = v if out is None else out.unionByName(v)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar.functions.parse import wall_clock
 from carestar.functions import sql as S
@@ -21,6 +22,7 @@ from carestar.operators.dimensions import (
 from carestar.operators.keys import dense_ids
 from carestar.plans.loads import FEED_ORDER, load_feeds
 from carestar.plans.warehouse import TABLES
+from carestar.session import scratch_path
 from carestar.sources.feeds import (
     ACTIVITY,
     SURVEY,
@@ -223,27 +225,25 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_exports(df: DataFrame, target: str, export_col: str = "export_id") -> DataFrame:
     """Append each export's rows to the Parquet table at ``target``, one append per export.
 
-    Exports go in ``export_col`` order; each append matches columns to the stored table
-    by name, and earlier files are never rewritten. Only the export ids (one small value
+    ``df`` is read once and laid out by export in a shared folder; each append then reads its
+    own export alone. Exports go in ``export_col`` order, columns are matched to the stored
+    table by name, and earlier files are never rewritten. Only the export ids (one small value
     per export file) reach the driver. Returns the stored table read back.
     """
     spark = df.sparkSession
-    ids = [r[0] for r in df.select(export_col).distinct().orderBy(export_col).collect()]
-    stored_columns = None
-    for export_id in ids:
-        part = df.where(F.col(export_col) == F.lit(export_id))
-        if stored_columns is not None:
-            part = part.select(*stored_columns)
-        part.write.mode("append").parquet(target)
-        if stored_columns is None:
-            stored_columns = spark.read.parquet(target).columns
+    by_export = scratch_path(spark, "exports")
+    df.withColumn("_export", F.col(export_col)).write.partitionBy("_export").parquet(by_export)
+    schema = T.StructType([*df.schema.fields, T.StructField("_export", df.schema[export_col].dataType)])
+    rows = spark.read.schema(schema).parquet(by_export)
+    stored_columns = df.columns
+    for (export_id,) in rows.select("_export").distinct().orderBy("_export").collect():
+        rows.where(F.col("_export") == F.lit(export_id)).select(*stored_columns).write.mode("append").parquet(target)
+        stored_columns = spark.read.parquet(target).columns
     return spark.read.schema(df.schema).parquet(target)
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey exports appended one by one to a new stored table, read back."""
-    from carestar.session import scratch_path
-
     return append_exports(read_feed(spark, data_dir, SURVEY), scratch_path(spark, "survey-appends"))
 
 

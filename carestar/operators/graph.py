@@ -63,3 +63,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stage: Callable[[Da
     found = linked_components(edges.join(first, "hub").select("node", "to"), stage)
     return nodes.select("node").distinct().join(found, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))
+
+
+def chain_ends(links: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, end): where following each node's link to the next node ends.
+
+    ``links`` has each ``node`` once, with the node ``to`` which it leads, and no circles.
+    Every round doubles the steps taken so far.
+    """
+    ends = stage(links.select("node", F.col("to").alias("end")))
+    while True:
+        further = ends.select(F.col("node").alias("end"), F.col("end").alias("_next"))
+        found = stage(ends.join(further, "end", "left").select("node", F.coalesce("_next", "end").alias("end"), "_next"))
+        if found.where("_next is not null").isEmpty():
+            return found.select("node", "end")
+        ends = found.select("node", "end")

@@ -233,7 +233,7 @@ def load_feeds(
     """Load the given feeds in order over shared dimensions; each feed commits separately."""
     results = []
     for feed in feeds:
-        raw = read_feed(wh.spark, data_dir, feed)
+        raw = read_feed(wh.spark, data_dir, feed, spread=True)
         results.append(LOADERS[feed](wh, raw, load_time=load_time, exports=exports))
     return results
 

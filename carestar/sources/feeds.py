@@ -104,19 +104,22 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """One raw feed with its declared all-text schema, dealt out evenly.
+def read_feed(spark: SparkSession, data_dir: str, feed: str, spread: bool = False) -> DataFrame:
+    """One raw feed with its declared all-text schema.
 
-    Fails if the feed lacks a declared column; columns beyond those are ignored. Cleaning is
-    CPU-bound text parsing and exports may come as a few large files, so the rows are dealt
-    over ``spark.sql.shuffle.partitions`` tasks first.
+    Fails if the feed lacks a declared column; columns beyond those are ignored. Rows stay in
+    the tasks that scan them. With ``spread``, a feed that comes as fewer file splits than the
+    cluster has task slots is dealt out over all slots first, which pays off before heavy
+    parsing such as a load's.
     """
     path = table_path(data_dir, FEED_TABLES[feed])
     schema = feed_schema(feed)
     missing = [c for c in schema.names if c not in spark.read.parquet(path).columns]
     if missing:
         raise ValueError(f"{FEED_TABLES[feed]} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = spark.read.schema(schema).parquet(path)
+    slots = spark.sparkContext.defaultParallelism
+    return rows.repartition(slots) if spread and rows.rdd.getNumPartitions() < slots else rows
 
 
 def read_prior_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from carestar.jobs import analyses, cleaning, loading, reports
+from carestar.jobs import analyses, cleaning, health, loading, reports
 
 # Jobs registered under a second name, and jobs whose function name differs.
 ALIASES = {
@@ -24,11 +24,12 @@ JOBS = {
     **{name: getattr(loading, name) for name in loading.REFERENCE_SQL if name not in ALIASES},
     **{name: getattr(analyses, name) for name in analyses.REFERENCE_SQL},
     **{name: getattr(reports, name) for name in reports.REFERENCE_SQL},
+    **{name: getattr(health, name) for name in health.REFERENCE_SQL},
 }
 JOBS["resolve_profiles"] = loading.resolve_profiles_job
 JOBS["enrich_profiles"] = loading.enrich_profiles_job
 JOBS["resolve_organizations"] = loading.resolve_organizations_job
-SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL, **reports.REFERENCE_SQL}
+SQL = {**cleaning.REFERENCE_SQL, **loading.REFERENCE_SQL, **analyses.REFERENCE_SQL, **reports.REFERENCE_SQL, **health.REFERENCE_SQL}
 
 
 def _norm(value):
