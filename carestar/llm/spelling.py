@@ -9,7 +9,7 @@ ones. An insertion needs no trial of its own: it is the deletion of the longer w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.word_hash import mix
+from carestar.operators.graph import chain_ends
 from carestar.session import stager
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
@@ -152,17 +153,6 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         "word", "n", "near", "near_n")
 
 
-def _roots(forms: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(word, root): where following forms ends. Each round doubles the steps taken so far."""
-    roots = stage(forms.select("word", F.col("form").alias("root")))
-    while True:
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        found = stage(roots.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), "_next"))
-        if found.where("_next is not null").isEmpty():
-            return found.select("word", "root")
-        roots = found.select("word", "root")
-
-
 def spelling_variants(
     words: DataFrame, word_column: str | Column = "word", least_length: int = 7, least_count: int = 2, times: int = 10
 ) -> DataFrame:
@@ -187,7 +177,7 @@ def spelling_variants(
     common = -F.col("_best.n") >= times * F.col("_n")
     near = stage(best.select("word", "n_near", F.when(common, F.col("_best.near")).alias("form"), F.when(
         common, -F.col("_best.n")).alias("form_n")))
-    roots = _roots(near.where("form is not null"), stage)
+    roots = chain_ends(near.where("form is not null").select(F.col("word").alias("node"), F.col("form").alias("to")), stage).toDF("word", "root")
     return vocabulary.join(near, "word", "left").join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         "form_n")

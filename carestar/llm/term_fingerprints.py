@@ -21,8 +21,6 @@ SUBSETS = 64  # hashes in each half of a fingerprint
 RAREST, COMMONEST = 1 / 2048, 1 / 16  # share of texts that hold a term of the band
 FEWEST = 1 / 3  # share of a text's terms in the band below which all its terms count
 BROADCAST_TERMS = 1 << 20  # at most so many terms, of eight bytes each, are sent to every task
-_DIGITS = 3  # hexadecimal digits of a subset's hash
-_NONE = "." * _DIGITS
 
 
 def term_hashes(text: Column) -> Column:
@@ -42,25 +40,30 @@ def band_lexicon(docs: DataFrame, text_column: str = "text", rarest: float = RAR
     return held.where(F.col("_n").between(texts * rarest, max(1.0, texts * commonest))).select("term")
 
 
-def _subset(term: Column, number: Column, bits: Column) -> Column:
-    """Whether a term is in a subset when there are 2 to the power of ``bits`` subsets.
+def _dealt(terms: Column, bits: Column) -> Column:
+    """(number, term) for each term in one of a fingerprint's subsets, in order.
 
-    Where that is fewer than a fingerprint has, the lexicon is dealt anew with other bits.
+    There are 2 to the power of ``bits`` subsets. Where that is fewer than a fingerprint has,
+    the lexicon is dealt several times, each time by other bits of the terms.
     """
-    deal = F.call_function("shiftrightunsigned", number, bits)
-    last = F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1
-    dealt = F.call_function("shiftrightunsigned", term, (deal * bits).cast("int"))
-    return dealt.bitwiseAND(last) == number.bitwiseAND(last)
+    subsets = F.call_function("shiftleft", F.lit(1), bits)
 
+    def deal(number: Column) -> Column:
+        return F.transform(terms, lambda t: F.struct((number * subsets + F.call_function(
+            "shiftrightunsigned", t, number * bits).bitwiseAND(subsets - 1)).cast("int").alias("number"), t.alias("term")))
 
-def _hashes(terms: Column, bits: Column) -> Column:
-    """The hash of each subset's terms as text; ``terms`` are sorted."""
-    def digits(number):
-        held = F.filter(terms, lambda t: _subset(t, number, bits))
-        low = F.xxhash64(held).bitwiseAND(F.lit(16**_DIGITS - 1)) + F.lit(16**_DIGITS)
-        return F.when(F.size(held) == 0, _NONE).otherwise(F.substring(F.hex(low), 2, _DIGITS))
+    deals = F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor(F.lit(SUBSETS) / subsets).cast("int") - 1))
+    return F.array_sort(F.filter(F.flatten(F.transform(deals, deal)), lambda d: d["number"] < SUBSETS))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(SUBSETS - 1).cast("bigint")), digits), "")
+
+def _hashes(dealt: Column) -> Column:
+    """Number and hash of each subset that holds a term, two and three hexadecimal digits."""
+    def digits(number: Column) -> Column:
+        held = F.transform(F.filter(dealt, lambda d: d["number"] == number), lambda d: d["term"])
+        low = F.xxhash64(held).bitwiseAND(F.lit(0xFFF))
+        return F.substring(F.hex(low + (number + 256).cast("bigint") * 4096), 2, 5)
+
+    return F.array_join(F.transform(F.array_distinct(F.transform(dealt, lambda d: d["number"])), digits), " ")
 
 
 def _bits(size: Column) -> Column:
@@ -112,13 +115,13 @@ def add_fingerprints(docs: DataFrame, lexicon: DataFrame, columns: dict[str, str
         return F.array_sort(F.transform(
             F.when(F.size(known) >= FEWEST * F.size(own), known).otherwise(own), lambda t: t["_term"]))
 
-    marked = marked.select("_id", "_others", "_bits", *(chosen(i).alias(f"_terms{i}") for i in range(len(columns))))
-    prints = []
-    for i in range(len(columns)):
-        bits = F.get("_bits", F.lit(i))
-        prints.append(F.concat(
-            F.lpad(bits.cast("string"), 2, "0"), F.lit(":"), _hashes(F.col(f"_terms{i}"), bits), F.lit(":"),
-            _hashes(F.col(f"_terms{i}"), bits + 1)))
+    texts = range(len(columns))
+    bits = [F.get("_bits", F.lit(i)) for i in texts]
+    marked = marked.select("_id", "_others", "_bits", *(chosen(i).alias(f"_terms{i}") for i in texts)).select(
+        "_id", "_others", "_bits", *(_dealt(F.col(f"_terms{i}"), bits[i]).alias(f"_coarse{i}") for i in texts),
+        *(_dealt(F.col(f"_terms{i}"), bits[i] + 1).alias(f"_fine{i}") for i in texts))
+    prints = [F.concat_ws(":", F.lpad(bits[i].cast("string"), 2, "0"), _hashes(F.col(f"_coarse{i}")), _hashes(F.col(f"_fine{i}")))
+              for i in texts]
     return marked.select("_id", "_others", F.array(*prints).alias("_prints")).select(
         F.col("_id").alias(id_column), *(F.col("_others")[c].alias(c) for c in others),
         *(F.get("_prints", F.lit(i)).alias(name) for i, name in enumerate(columns)))
@@ -129,18 +132,9 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     Equal fingerprints give 1. Texts of very unlike length have no fineness in common and give 0.
     """
-    one, other = (F.col(c) if isinstance(c, str) else c for c in (one, other))
-    width = SUBSETS * _DIGITS
-
-    def half(fingerprint: Column, number: int) -> Column:
-        return F.substring(fingerprint, 4 + number * (width + 1), width)
-
-    finer = F.substring(one, 1, 2).cast("int") - F.substring(other, 1, 2).cast("int")
-    a = F.when(finer == -1, half(one, 1)).otherwise(half(one, 0))
-    b = F.when(finer == 1, half(other, 1)).otherwise(half(other, 0))
-    places = F.sequence(F.lit(1), F.lit(width), F.lit(_DIGITS))
-    used = lambda f: F.size(F.filter(places, lambda at: F.substring(f, at, _DIGITS) != _NONE))
-    equal = F.size(F.filter(places, lambda at: (F.substring(a, at, _DIGITS) == F.substring(b, at, _DIGITS)) & (
-        F.substring(a, at, _DIGITS) != _NONE)))
-    share = F.coalesce(F.try_divide(2.0 * equal, used(a) + used(b)), F.lit(0.0))
+    one, other = (F.split(F.col(c) if isinstance(c, str) else c, ":") for c in (one, other))
+    finer = one[0].cast("int") - other[0].cast("int")
+    a, b = (F.array_remove(F.split(F.when(finer == step, print_[2]).otherwise(print_[1]), " "), "")
+            for print_, step in ((one, -1), (other, 1)))
+    share = F.coalesce(F.try_divide(2.0 * F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)), F.lit(0.0))
     return F.when(one == other, 1.0).when(F.abs(finer) <= 1, share).otherwise(0.0)
