@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar.functions import sql as S
 from carestar.jobs.common import loaded_warehouse
 from carestar.jobs.loading import ACTIVITY_FACT_SQL, ENRICHED_PROFILES_SQL, SURVEY_LOAD_CTES
+from carestar.plans import combinations as B
+from carestar.plans import comparison as M
 from carestar.plans import health as H
+from carestar.session import stager
 from carestar.sources.feeds import ACTIVITY, SURVEY
 
 
@@ -28,6 +34,36 @@ def blood_pressure_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.blood_pressure_follow_up(wh.table("mim"), wh.table("profiles"))
 
 
+def _similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, stage = loaded_warehouse(spark, data_dir), stager(spark, "similar-people")
+    rated = stage(M.rated_people(wh.table("profiles"), wh.table("client_satisfaction"), wh.table("mim")))
+    return stage(M.add_nearest(stage(M.add_scores(rated))))
+
+
+def participants_against_similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's health rating with the most similar person who never took part.
+
+    How far both groups differ before and after matching goes to the log; the table behind it
+    is ``similar_people_balance``.
+    """
+    people = _similar_people(spark, data_dir)
+    gap = lambda group: F.max(F.abs(F.col("participants") - F.col(group)))
+    for row in M.matching_balance(people).groupBy("attribute").agg(gap("others").alias("before"), gap("matches").alias("after")).collect():
+        logging.getLogger(__name__).info("Largest difference in %s: %s before matching, %s after", *row)
+    return people.select("profile_id", "participant", "rating", "score", "match_profile_id")
+
+
+def similar_people_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating, age, gender and race of participants, of all others and of their matches."""
+    return M.matching_balance(_similar_people(spark, data_dir))
+
+
+def services_and_topics_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services received and topics of interest that often go together in the same people."""
+    wh = loaded_warehouse(spark, data_dir)
+    return B.frequent_combinations(stager(spark, "items")(B.people_items(wh.table("client_satisfaction"), wh.table("mim"))))
+
+
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over the raw tables by name; tests.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions import text as X
+from carestar.jobs.reports import weekly_hours_by_organization
+from carestar.operators.levels import weekly_levels
 from carestar.operators.names import merge_names, name_key
 from carestar.session import stager
 from carestar.sources.feeds import ACTIVITY, TIMESHEET, read_feed, read_prior_organizations
@@ -33,3 +35,8 @@ def merge_mentioned_organizations(mentions: DataFrame, stored: DataFrame) -> Dat
 def merge_organization_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spelling that each organization name of the feeds and the dimension is merged into."""
     return merge_mentioned_organizations(organization_mentions(spark, data_dir), read_prior_organizations(spark, data_dir))
+
+
+def organization_hours_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the weekly staff hours spent with each organization moved to a new level."""
+    return weekly_levels(weekly_hours_by_organization(spark, data_dir))
