@@ -12,6 +12,7 @@ from carestar.jobs.common import loaded_warehouse
 from carestar.jobs.loading import ACTIVITY_FACT_SQL, ENRICHED_PROFILES_SQL, SURVEY_LOAD_CTES
 from carestar.plans import combinations as B
 from carestar.plans import comparison as M
+from carestar.plans import demographics as D
 from carestar.plans import health as H
 from carestar.session import stager
 from carestar.sources.feeds import ACTIVITY, SURVEY
@@ -64,6 +65,13 @@ def services_and_topics_together(spark: SparkSession, data_dir: str) -> DataFram
     return B.frequent_combinations(stager(spark, "items")(B.people_items(wh.table("client_satisfaction"), wh.table("mim"))))
 
 
+def publishable_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service use by demographic groups that are all large enough to be published."""
+    wh = loaded_warehouse(spark, data_dir)
+    return D.publishable_demographics(
+        wh.table("profiles"), wh.table("client_satisfaction"), wh.table("mim"), stager(spark, "demographics"))
+
+
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over the raw tables by name; tests.
 
