@@ -11,7 +11,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from carestar.jobs.loading import orphan_counts
+from carestar.jobs.cleaning import conform_types
+from carestar.jobs.loading import all_or_nothing_load, orphan_counts
 from carestar.plans.loads import load_feeds, new_warehouse
 from carestar.plans.warehouse import TABLES
 from carestar.sources.feeds import (
@@ -175,3 +176,35 @@ def test_uncommitted_batch_is_invisible(spark, data_dir, scratch_dir):
         spark.createDataFrame([(99,)], "activity_id long"), allowMissingColumns=True)
     wh.append("mim", stray, wh.new_batch())
     assert wh.table("mim").count() == 0
+
+
+def test_each_export_adds_to_all_its_tables_or_to_none(spark, data_dir):
+    found = {(r.export_id, r.table_name): r.rows_added for r in all_or_nothing_load(spark, data_dir).collect()}
+    assert set(found) == {(e, t) for e in (10, 11, 12, 20, 21, 22, 30, 31) for t in TABLES}
+    assert {k: n for k, n in found.items() if n} == {
+        (10, "clockify_main"): 2, (10, "clockify_tags"): 5, (10, "clockify_entities"): 3, (10, "organizations"): 1,
+        (12, "clockify_main"): 1,
+        (20, "mim"): 3, (20, "profiles"): 1, (22, "mim"): 1, (22, "profiles"): 1, (22, "organizations"): 1,
+        (30, "client_satisfaction"): 3, (30, "profiles"): 1,
+    }
+
+
+def test_orphans_are_counted(spark, data_dir, scratch_dir):
+    wh = new_warehouse(spark, data_dir, os.path.join(scratch_dir, "wh"))
+    load_feeds(wh, data_dir, load_time=LOAD_TIME)
+    tables = {t: wh.table(t) for t in TABLES}
+    tables["profiles"] = tables["profiles"].where("email <> 'ann@x.org'")
+    assert sorted(r.orphans for r in orphan_counts(tables).collect()) == [0, 0, 0, 0, 1, 2]
+
+
+def test_cells_beyond_the_declared_types_are_listed(spark, scratch_dir):
+    rows = [
+        (1, 1, _form(systolic_blood_pressure="999.99", weight="9999.99", learning_outcome="x" * 255, zip_code="1234567890")),
+        (2, 1, _form(systolic_blood_pressure="999.995", weight="-10000", heart_rate="1e3", learning_outcome="x" * 256)),
+        (3, 2, _form(zip_code="12345678901", gender="g" * 51, heart_rate="fast")),
+    ]
+    spark.createDataFrame(_feed_rows("activity", rows), feed_schema("activity")).write.parquet(
+        os.path.join(scratch_dir, f"{FEED_TABLES['activity']}.parquet"))
+    assert sorted(tuple(r) for r in conform_types(spark, scratch_dir).collect()) == [
+        (2, "heart_rate", "overflow"), (2, "learning_outcome", "too_long"), (2, "systolic_blood_pressure", "overflow"),
+        (2, "weight", "overflow"), (3, "gender", "too_long"), (3, "zip_code", "too_long")]
