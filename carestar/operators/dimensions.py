@@ -100,9 +100,12 @@ def resolve_profiles(
     rows: DataFrame,
     load_time: Column,
     extra: Sequence[str] = (),
+    last_id: int = 0,
 ) -> DataFrame:
     """Add a minimal profile for each unseen key; stored profiles never change.
 
+    New ids come after the stored ones and after ``last_id``.
+
     ``rows`` holds ``key``, ``record_no``, ``first_name``, ``last_name``. Names come
     from the key's first row by record_no, nulls included.
     """
@@ -114,7 +117,7 @@ def resolve_profiles(
         F.col("key").alias("email"),
         *[F.col(f"_first.{c}").alias(c) for c in ("record_no", "first_name", "last_name", *extra)],
     )
-    numbered = dense_ids(new, ["record_no"], "profile_id", base=max_key(profiles, "profile_id"))
+    numbered = dense_ids(new, ["record_no"], "profile_id", base=F.greatest(max_key(profiles, "profile_id"), F.lit(last_id)))
     ts = load_time.cast("timestamp_ntz")
     added = numbered.select(
         "profile_id", "first_name", "last_name", "email",
@@ -130,9 +133,12 @@ def enrich_profiles(
     rows: DataFrame,
     load_time: Column,
     extra: Sequence[str] = (),
+    last_id: int = 0,
 ) -> DataFrame:
     """Upsert profiles: per key and attribute, the last non-null value by record_no wins.
 
+    New ids come after the stored ones and after ``last_id``.
+
     ``rows`` holds ``key``, ``record_no`` and the seven profile attributes (``age`` an
     int). Stored ids, emails and audit dates never change; unseen keys become profiles
     numbered in order of their first record_no.
@@ -161,7 +167,7 @@ def enrich_profiles(
 
     # Unseen keys: new profiles in order of first appearance.
     new = matched.where(F.col("profile_id").isNull()).drop("profile_id", "_key")
-    numbered = dense_ids(new, ["_first_ord"], "profile_id", base=max_key(profiles, "profile_id"))
+    numbered = dense_ids(new, ["_first_ord"], "profile_id", base=F.greatest(max_key(profiles, "profile_id"), F.lit(last_id)))
     ts = load_time.cast("timestamp_ntz")
     added = numbered.select(
         "profile_id",

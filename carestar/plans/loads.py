@@ -30,6 +30,7 @@ from carestar.operators.dimensions import (
 )
 from carestar.operators.keys import dense_ids
 from carestar.plans import cleaning as C
+from carestar.plans.erasure import last_erased_id, without_erased
 from carestar.plans.warehouse import Warehouse
 from carestar.session import stager
 from carestar.sources.csv import read_export_files
@@ -153,7 +154,7 @@ def load_activity(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFr
     token = wh.new_batch()
     rows = _pending(wh, C.clean_activity(raw), ACTIVITY, exports, token)
     verdict = _verdict(rows, ACTIVITY)
-    accepted = _accepted(rows, verdict)
+    accepted = without_erased(wh, _accepted(rows, verdict))
     staged = dense_ids(
         accepted.select(
             "record_no", "export_id", "_email_key", "_org_name",
@@ -175,7 +176,7 @@ def load_activity(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFr
         F.col("_email_key").alias("key"), "record_no", F.col("export_id").alias("load_id"),
         "first_name", "last_name", "phone_number", F.col("_age").alias("age"), "gender", "race", "zip_code",
     )
-    profiles = enrich_profiles(wh.table_with_load_id("profiles"), people, ts, extra=["load_id"])
+    profiles = enrich_profiles(wh.table_with_load_id("profiles"), people, ts, extra=["load_id"], last_id=last_erased_id(wh))
     profiles = wh.write_dimension("profiles", profiles, token)
 
     fact = attach_profile(staged, "_email_key", profiles)
@@ -191,7 +192,7 @@ def load_survey(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFram
     token = wh.new_batch()
     rows = _pending(wh, C.clean_survey(raw), SURVEY, exports, token)
     verdict = _verdict(rows, SURVEY)
-    accepted = _accepted(rows, verdict)
+    accepted = without_erased(wh, _accepted(rows, verdict))
     staged = dense_ids(
         accepted.select(
             "record_no", "export_id", "_email_key", "_first_name", "_last_name", *C.survey_fact_columns()
@@ -204,7 +205,7 @@ def load_survey(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFram
         F.col("_email_key").alias("key"), "record_no", F.col("export_id").alias("load_id"),
         F.col("_first_name").alias("first_name"), F.col("_last_name").alias("last_name"),
     )
-    profiles = resolve_profiles(wh.table_with_load_id("profiles"), people, ts, extra=["load_id"])
+    profiles = resolve_profiles(wh.table_with_load_id("profiles"), people, ts, extra=["load_id"], last_id=last_erased_id(wh))
     profiles = wh.write_dimension("profiles", profiles, token)
 
     fact = attach_profile(staged, "_email_key", profiles)

@@ -7,6 +7,7 @@ after all of its files:
     <root>/<dimension>/batch=<token>/...        whole snapshot of the dimension
     <root>/_rejections/batch=<token>/...        blocking cells of rejected exports
     <root>/_commits/batch=<token>/...           one row per export of the batch
+    <root>/_people/<token>/<table>/batch=...    tables on people since the latest erasure
 
 Each load attempt writes under a fresh batch token, so a retried or abandoned attempt
 never mixes with a committed one. Readers keep only rows whose batch has a commit, and
@@ -26,6 +27,8 @@ from carestar.sources.feeds import ORGANIZATION_SCHEMA, PROFILE_SCHEMA
 
 FACTS = ("clockify_main", "clockify_tags", "clockify_entities", "mim", "client_satisfaction")
 DIMENSIONS = ("profiles", "organizations")
+# Tables that hold people's data; an erasure rewrites them together.
+PEOPLE_TABLES = ("profiles", "client_satisfaction", "mim")
 TABLES = ("profiles", "organizations", "client_satisfaction", "mim", "clockify_main", "clockify_tags", "clockify_entities")
 
 # Stored schemas of the seven warehouse tables. Bookkeeping columns: load_id tags the
@@ -65,6 +68,7 @@ COMMIT_DDL = (
     "export_id bigint, feed string, status string, records bigint, fact_rows bigint, "
     "seq bigint, committed_at timestamp_ntz"
 )
+ERASED_DDL = "profile_id bigint, email_digest string"
 REJECTION_DDL = "feed string, export_id bigint, record_no bigint, column_name string, rule string"
 
 
@@ -81,6 +85,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: set[str] = set()  # batch folders that this object wrote
 
     # ------------------------------------------------------------------ setup
 
@@ -101,7 +106,23 @@ class Warehouse:
         return wh
 
     def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+        erasure = self.latest_erasure() if table in PEOPLE_TABLES else None
+        return self.erasure_path(erasure, table) if erasure else os.path.join(self.root, table)
+
+    def erasure_path(self, token: str, table: str) -> str:
+        return os.path.join(self.root, "_people", token, table)
+
+    def latest_erasure(self) -> str | None:
+        """Token of the newest committed erasure; a listing alone tells if there was none."""
+        if not _exists(self.spark, os.path.join(self.root, "_people")):
+            return None
+        newest = self.commits().where("status = 'erased'").orderBy(F.desc("seq")).select("batch").first()
+        return newest[0] if newest else None
+
+    def erased_people(self) -> DataFrame | None:
+        """(profile_id, email_digest) of everyone erased so far, or None."""
+        token = self.latest_erasure()
+        return self.spark.read.schema(ERASED_DDL).parquet(self.erasure_path(token, "erased")) if token else None
 
     @staticmethod
     def new_batch() -> str:
@@ -109,6 +130,10 @@ class Warehouse:
 
     # ------------------------------------------------------------------ reads
 
+    def history(self, table: str) -> DataFrame:
+        """Every committed batch of a table with its token, earlier snapshots of a dimension included."""
+        return self._read_partitioned(table, TABLE_DDL[table]).join(self.committed_batches(), "batch", "left_semi")
+
     def _read_partitioned(self, table: str, ddl: str) -> DataFrame:
         path = self.path(table)
         if not _exists(self.spark, path):
@@ -152,15 +177,42 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(os.path.join(self.path(name), f"batch={latest[0]}"))
 
+    def _folders(self, path: str) -> list[str]:
+        """Names in a folder (a directory listing, no data scan)."""
+        if not _exists(self.spark, path):
+            return []
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
     def _batches_on_disk(self, table: str) -> list[str]:
-        """Batch tokens of a table's folders (a directory listing, no data scan)."""
-        if not _exists(self.spark, self.path(table)):
+        """Batch tokens of a table's folders."""
+        return [n.split("=", 1)[1] for n in self._folders(self.path(table)) if n.startswith("batch=")]
+
+    def superseded_folders(self) -> list[str]:
+        """Batch folders of people's tables that no reader uses since the latest erasure."""
+        latest = self.latest_erasure()
+        if latest is None:
             return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        roots = [self.root, *(os.path.join(self.root, "_people", t) for t in self._folders(os.path.join(self.root, "_people")) if t != latest)]
+        tables = [os.path.join(root, table) for root in roots for table in PEOPLE_TABLES]
+        return [os.path.join(table, name) for table in tables for name in self._folders(table) if name.startswith("batch=")]
+
+    def drop_superseded(self) -> list[str]:
+        """Remove the superseded folders that this object wrote; return the others, for their owner to remove."""
+        left = []
+        for folder in self.superseded_folders():
+            if folder in self._written:
+                self._remove(folder)
+            else:
+                left.append(folder)
+        return left
+
+    def _remove(self, path: str) -> None:
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-        return [n.split("=", 1)[1] for n in names if n.startswith("batch=")]
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
 
     def loaded_exports(self, feed: str | None = None) -> DataFrame:
         """Exports that a load has accepted."""
@@ -177,13 +229,16 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame, token: str) -> None:
         cols = [f.name for f in T.StructType.fromDDL(TABLE_DDL[table]).fields]
-        df.select(*cols).write.mode("overwrite").parquet(os.path.join(self.path(table), f"batch={token}"))
+        target = os.path.join(self.path(table), f"batch={token}")
+        df.select(*cols).write.mode("overwrite").parquet(target)
+        self._written.add(target)
 
     def write_dimension(self, name: str, df: DataFrame, token: str) -> DataFrame:
         """Write a whole snapshot under the batch and return it read back (lineage cut)."""
         schema = T.StructType.fromDDL(TABLE_DDL[name])
         target = os.path.join(self.path(name), f"batch={token}")
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(target)
+        self._written.add(target)
         return self.spark.read.schema(schema).parquet(target)
 
     def stage(self, df: DataFrame, name: str, token: str) -> DataFrame:
@@ -194,11 +249,7 @@ class Warehouse:
 
     def drop_staging(self, token: str) -> None:
         """Remove the intermediate tables this load attempt wrote."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path("_staging"), token))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
+        self._remove(os.path.join(self.path("_staging"), token))
 
     def write_rejections(self, df: DataFrame, token: str) -> None:
         df.select(*[f.name for f in T.StructType.fromDDL(REJECTION_DDL).fields]).write.mode("overwrite").parquet(

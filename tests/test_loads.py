@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from carestar.jobs.cleaning import conform_types
 from carestar.jobs.loading import all_or_nothing_load, orphan_counts
-from carestar.plans.loads import load_feeds, new_warehouse
+from carestar.plans.erasure import erase_and_count, erase_people, people_counts
+from carestar.plans.loads import load_activity, load_feeds, new_warehouse
 from carestar.plans.warehouse import TABLES
 from carestar.sources.feeds import (
     EXPORT_LOG_SCHEMA,
@@ -208,3 +209,53 @@ def test_cells_beyond_the_declared_types_are_listed(spark, scratch_dir):
     assert sorted(tuple(r) for r in conform_types(spark, scratch_dir).collect()) == [
         (2, "heart_rate", "overflow"), (2, "learning_outcome", "too_long"), (2, "systolic_blood_pressure", "overflow"),
         (2, "weight", "overflow"), (3, "gender", "too_long"), (3, "zip_code", "too_long")]
+
+
+def _requests(spark, *ids):
+    return spark.createDataFrame([(i,) for i in ids], "profile_id long")
+
+
+def test_erased_people_stay_countable_and_do_not_come_back(spark, data_dir, scratch_dir):
+    wh = new_warehouse(spark, data_dir, os.path.join(scratch_dir, "wh"))
+    load_feeds(wh, data_dir, load_time=LOAD_TIME)
+    ids = {r.email: r.profile_id for r in wh.table("profiles").collect()}
+    last = max(ids.values())
+    gone = {e for e, i in ids.items() if i in (ids["ann@x.org"], last)}
+    others = {t: wh.table(t).collect() for t in ("organizations", "clockify_main")}
+    facts = {t: wh.table(t).collect() for t in ("mim", "client_satisfaction")}
+
+    requests = _requests(spark, ids["ann@x.org"], last, last, None, 999)
+    counts = {r.table_name: tuple(r)[1:] for r in erase_and_count(wh, requests).collect()}
+    lost = {t: sum(r.profile_id in (ids["ann@x.org"], last) for r in rows) for t, rows in facts.items()}
+    unnamed = {t: sum(r.profile_id is None for r in rows) for t, rows in facts.items()}
+    assert counts == {"profiles": (len(ids), len(ids) - 2, 0, 0)} | {
+        t: (len(rows), len(rows), unnamed[t], unnamed[t] + lost[t]) for t, rows in facts.items()}
+    assert lost["mim"] and others == {t: wh.table(t).collect() for t in others}
+    # No earlier snapshot holds them either, and this warehouse wrote all the old files itself.
+    assert not gone & {r.email for r in wh.history("profiles").collect()} and wh.superseded_folders() == []
+
+    before = sorted(map(tuple, people_counts(wh).collect()))
+    assert erase_people(wh, requests) == [] and sorted(map(tuple, people_counts(wh).collect())) == before
+
+    forms = [(90, 29, _form(learning_outcome="mine")), (91, 29, _form(e_mail="new@x.org", learning_outcome="kept"))]
+    load_activity(wh, spark.createDataFrame(_feed_rows("activity", forms), feed_schema("activity")), load_time=LOAD_TIME)
+    profiles = {r.email: r.profile_id for r in wh.table("profiles").collect()}
+    assert set(profiles) == set(ids) - gone | {"new@x.org"} and profiles["new@x.org"] == last + 1
+    added = {r.record_no: (r.profile_id, r.learning_outcome) for r in wh.table_with_load_id("mim").where("load_id = 29").collect()}
+    assert added == {90: (None, None), 91: (last + 1, "kept")}
+
+
+def test_an_erasure_without_its_commit_changes_nothing(spark, data_dir, scratch_dir, monkeypatch):
+    wh = new_warehouse(spark, data_dir, os.path.join(scratch_dir, "wh"))
+    load_feeds(wh, data_dir, ("activity",), load_time=LOAD_TIME)
+    before = sorted(map(tuple, people_counts(wh).collect()))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(wh, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            erase_people(wh, _requests(spark, 1))
+    assert sorted(map(tuple, people_counts(wh).collect())) == before
+    # Another process finds files that it didn't write; it names them and leaves them alone.
+    later = type(wh)(spark, wh.root)
+    left = erase_people(later, _requests(spark, 1))
+    assert left and all(os.path.isdir(folder) for folder in left)
+    assert 1 not in {r.profile_id for r in later.table("profiles").collect()}
