@@ -7,7 +7,6 @@ languages, is broadcast. Texts are scored in batches with array lookups.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ LENGTHS = (1, 2, 3)
 SMOOTHING = 0.5
 UNKNOWN = "und"
 BLOCK_CHARS = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters count as one space.
 _ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -76,7 +74,7 @@ def _scorer(model):
         for batch in batches:
             found, scores = [], []
             for text in batch.column("_text").to_pylist():
-                if not langs or not text or not _LETTER.search(text):
+                if not langs or not text or not any(map(str.isalpha, text)):
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 1
+# The vocabulary's one special token: its text is one id wherever it stands.
+SPECIAL_TEXT, SPECIAL_ID = "<|endoftext|>", 50256
 BLOCK_TOKENS = 1 << 23
 CACHED_WORDS = 400_000
 # Byte-level BPE splits a text by this pattern before it merges bytes.
@@ -53,7 +55,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+        special = np.array([SPECIAL_ID], "<u4").tobytes()
+        return special.join(b"".join(map(self.__getitem__, _CHUNK.findall(part))) for part in text.split(SPECIAL_TEXT))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
