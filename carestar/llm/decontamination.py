@@ -6,10 +6,11 @@ sequences a few edits apart soon walk in step again, so their embeddings differ
 places. Sampling a few places, many times over, gives keys that a passage and its edited
 copy very likely share. Every key match is then checked by exact edit distance.
 
-Documents are embedded at every eighth word, benchmark items at every word, so that
-several windows of a passage line up. Windows grow with the items: an item uses the
-longest that is at most half of it, or else the shortest. The items are taken in blocks of fixed size, which
-bounds what is broadcast.
+Windows grow with the items: an item uses the longest that is at most a third of it, or
+else the shortest, so that several windows of a passage line up. Benchmark items are embedded
+at every word. So are documents for short windows; long ones line up often enough at every
+eighth word. Items shorter than any window are looked up as a whole, word for word. The items
+are taken in blocks of fixed size, which bounds what is broadcast.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from carestar.llm.word_hash import PLAIN, hashed_words, mix
 STRIDE = 8
 TABLES = 8
 SAMPLES = 6
-LEAST_WORDS = 15  # such an item holds a whole window that is met at every eighth word
+LEAST_EDITED = 8  # words of an item from which on edited copies are searched
+BLOCK_STARTS = 1 << 15  # starts that are embedded at a time
 BLOCK_ITEMS = 5_000
 FILTER_BITS = 22
 SIMILARITY = 0.8
 # Lengths of window, in words.
-WINDOWS = (8, 16, 32)
+WINDOWS = (4, 8, 16, 32)
+EVERY_WORD = 8  # the longest window for which documents are embedded at every word
 _COIN = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -40,8 +43,9 @@ def _sampled_steps() -> np.ndarray:
     rng = np.random.default_rng(3)
     # A walk of n steps never leaves a window of n words, so that half of the tables finds
     # every exact copy; one of 2n steps covers n words on average and forgives more edits.
-    return np.array([[np.sort(rng.choice(n if t % 2 else 2 * n, SAMPLES, replace=False)) for t in range(TABLES)]
-                     for n in WINDOWS])
+    # The shortest windows have fewer steps than samples and read some of them twice.
+    return np.array([[np.sort(np.resize(rng.choice(n if t % 2 else 2 * n, min(n, SAMPLES), replace=False), SAMPLES))
+                      for t in range(TABLES)] for n in WINDOWS])
 
 
 STEPS = _sampled_steps()
@@ -65,6 +69,15 @@ def embedding_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, wind
     return mix(keys ^ (salt * np.uint64(0xD6E8FEB86659FD93)))
 
 
+def whole_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the runs of ``length`` words from ``starts``; runs over a text's end read zeros."""
+    padded, keys = np.append(words, np.uint64(0)), np.full(len(starts), length, np.uint64)
+    for at in range(length):
+        keys = (keys ^ padded[np.where(starts + at < ends, starts + at, len(words))]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return mix(keys)
+
+
 def closest_passage(item: list[int], text: list[int]) -> tuple[int, int]:
     """(least edits, end) of the stretch of ``text`` closest to ``item``, by words.
 
@@ -95,14 +108,19 @@ class ItemIndex:
         self.ids, self.words, self.similarity = ids, [], similarity
         for _, words, offsets in hashed_words(texts, PLAIN):
             self.words += [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        fits = [max(0, sum(len(w) >= 2 * n for n in WINDOWS) - 1) if len(w) >= LEAST_WORDS else -1 for w in self.words]
+        # Per item its window, or -1 for one that is looked up as a whole.
+        fits = [max(0, sum(len(w) >= 3 * n for n in WINDOWS) - 1) if len(w) >= LEAST_EDITED else -1 for w in self.words]
         self.windows = sorted({w for w in fits if w >= 0})
+        self.lengths = sorted({len(w) for w in self.words if 0 < len(w) < LEAST_EDITED})
         keys, owners = [np.empty(0, np.uint64)], [np.empty((0, 2), np.int64)]
         for i, (words, window) in enumerate(zip(self.words, fits)):
             if window >= 0:
                 starts = np.arange(len(words) - WINDOWS[window] + 1)
                 keys.append(embedding_keys(words, starts, np.full(len(starts), len(words)), [window])[0].ravel())
                 owners.append(np.column_stack([np.full(TABLES * len(starts), i), np.tile(starts, TABLES)]))
+            elif len(words):
+                keys.append(whole_keys(words, np.array([0]), np.array([len(words)]), len(words)))
+                owners.append(np.array([[i, 0]]))
         keys, owners = np.concatenate(keys), np.concatenate(owners)
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners = keys[order], owners[order]
@@ -111,21 +129,25 @@ class ItemIndex:
 
     def hits(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows of (text, item, rough first word in the text), one or more per shared key."""
-        first = [np.arange(a, b, STRIDE) for a, b in zip(offsets[:-1], offsets[1:])]
-        starts = np.concatenate(first)
-        text = np.repeat(np.arange(len(first)), [len(f) for f in first])
-        if not len(starts) or not self.windows:
-            return np.empty((0, 3), np.int64)
-        keys = embedding_keys(words, starts, offsets[1:][text], self.windows)
-        flat = keys.ravel()
-        maybe = np.flatnonzero(self.seen[flat >> np.uint64(64 - FILTER_BITS)])
-        low, high = (np.searchsorted(self.keys, flat[maybe], side) for side in ("left", "right"))
-        place, low, many = maybe[high > low] % len(starts), low[high > low], (high - low)[high > low]
-        owner = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        place, item, shift = np.repeat(place, many), self.owners[owner, 0], self.owners[owner, 1]
-        start = np.maximum(0, starts[place] - offsets[text[place]] - shift) // STRIDE
-        longest = int(np.diff(offsets).max()) + 1
-        code = np.unique((text[place] * len(self.ids) + item) * longest + start)
+        longest = int(np.diff(offsets).max(initial=0)) + 1
+        short = [w for w in self.windows if WINDOWS[w] <= EVERY_WORD]
+        codes = [np.empty(0, np.int64)]
+        for stride, windows, lengths in ((1, short, self.lengths), (STRIDE, self.windows[len(short) :], [])):
+            if not windows and not lengths:
+                continue
+            first = [np.arange(a, b, stride) for a, b in zip(offsets[:-1], offsets[1:])]
+            text = np.repeat(np.arange(len(first)), [len(f) for f in first])
+            first = np.concatenate(first)
+            for at in range(0, len(first), BLOCK_STARTS):
+                starts, texts = first[at : at + BLOCK_STARTS], text[at : at + BLOCK_STARTS]
+                ends = offsets[1:][texts]
+                keys = [whole_keys(words, starts, ends, n) for n in lengths]
+                if windows:
+                    keys.append(embedding_keys(words, starts, ends, windows).ravel())
+                place, item, shift = self._met(np.concatenate(keys), len(starts))
+                start = np.maximum(0, starts[place] - offsets[texts[place]] - shift) // STRIDE
+                codes.append(np.unique((texts[place] * len(self.ids) + item) * longest + start))
+        code = np.unique(np.concatenate(codes))
         pair, start = np.divmod(code, longest)
         text, item = np.divmod(pair, len(self.ids))
         likely = np.zeros(len(code), bool)
@@ -134,6 +156,14 @@ class ItemIndex:
             likely[own] = self._enough_words(i, words, offsets[text[own]] + start[own] * STRIDE, offsets[text[own] + 1])
         return np.column_stack([text, item, start * STRIDE])[likely]
 
+    def _met(self, keys: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, item, word of the item) wherever one of ``keys``, in rows of ``starts``, is an item's."""
+        maybe = np.flatnonzero(self.seen[keys >> np.uint64(64 - FILTER_BITS)])
+        low, high = (np.searchsorted(self.keys, keys[maybe], side) for side in ("left", "right"))
+        place, low, many = maybe[high > low] % starts, low[high > low], (high - low)[high > low]
+        owner = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        return np.repeat(place, many), self.owners[owner, 0], self.owners[owner, 1]
+
     def _enough_words(self, item: int, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether so many of the words near each start are the item's that it may be there."""
         most = self.most_edits(item)
@@ -187,8 +217,10 @@ def benchmark_matches(
 
     Columns: both ids, ``edits`` (words inserted, deleted or replaced), ``item_words`` and
     ``end_word`` (the document's word after the passage). At most 1 - ``similarity`` of the
-    item's words may be edited. Case and punctuation don't count. Items of under 15 words
-    occur in ordinary prose and are left out, as are missing texts. Repeated rows of
+    item's words may be edited; items of under eight words must occur word for word. These
+    occur in ordinary prose too, so a caller who drops documents may want to look at
+    ``item_words``. Case and punctuation don't count. Missing texts and items without words
+    match nothing. Of equally close places in a long text one is given. Repeated rows of
     documents or items are matched as often as they occur.
     """
     spark = docs.sparkSession
