@@ -18,6 +18,8 @@ from carestar.session import scratch_path
 from carestar.sources.feeds import table_path
 
 TOXIC_FROM = 0.5
+# Shorter benchmark items are phrases of ordinary prose; holding one is no leak.
+LEAK_WORDS = 8
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -46,8 +48,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return _without(docs, benchmark_matches(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
+    """Documents that hold no benchmark item, phrases of a few words aside."""
+    found = benchmark_matches(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return _without(docs, found.where(F.col("item_words") >= LEAK_WORDS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
