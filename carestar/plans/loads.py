@@ -84,14 +84,18 @@ def _verdict(rows: DataFrame, feed: str) -> DataFrame:
     ).withColumn("feed", F.lit(feed))
 
 
+def _with_verdict(rows: DataFrame, verdict: DataFrame, blocked: bool) -> DataFrame:
+    """Rows of the blocked or of the accepted exports; the verdict, a row per export, goes to the rows."""
+    exports = verdict.where(F.col("blocked") == F.lit(blocked)).select("export_id")
+    return rows.join(F.broadcast(exports), "export_id", "left_semi")
+
+
 def _accepted(rows: DataFrame, verdict: DataFrame) -> DataFrame:
-    return rows.join(verdict.where(~F.col("blocked")).select("export_id"), "export_id", "left_semi")
+    return _with_verdict(rows, verdict, blocked=False)
 
 
 def _rejections(rows: DataFrame, verdict: DataFrame, feed: str) -> DataFrame:
-    bad = rows.where(F.size("violations") > 0).join(
-        verdict.where(F.col("blocked")).select("export_id"), "export_id", "left_semi"
-    )
+    bad = _with_verdict(rows.where(F.size("violations") > 0), verdict, blocked=True)
     return bad.select(
         F.lit(feed).alias("feed"), "export_id", "record_no", F.explode("violations").alias("v")
     ).select("feed", "export_id", "record_no", "v.column_name", "v.rule")
