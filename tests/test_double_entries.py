@@ -77,3 +77,12 @@ def test_no_exports_and_no_valid_entries(spark, scratch_dir):
     for batch_id in range(2):
         warn_of_double_entries(spark.createDataFrame([], feed_schema(TIMESHEET)), batch_id, history, output)
     assert double_entry_warnings(spark, output).collect() == []
+
+
+def test_a_repeated_batch_of_several_exports_replaces_its_own_warnings(spark, scratch_dir):
+    exports = made_up_exports(random.Random(8), 3, 30)
+    history, output = os.path.join(scratch_dir, "history"), os.path.join(scratch_dir, "output")
+    batch = lambda found: spark.createDataFrame([tuple(r.values()) for rows in found for r in rows], feed_schema(TIMESHEET))
+    for batch_id, found in ((0, exports[:1]), (1, exports[1:]), (1, exports[1:])):
+        warn_of_double_entries(batch(found), batch_id, history, output)
+    assert sorted(tuple(r) for r in double_entry_warnings(spark, output).collect()) == sorted(expected(exports))
