@@ -24,7 +24,8 @@ from carestar.operators.dimensions import (
     COMMUNITY_PARTNER,
     attach_organization,
     attach_profile,
-    enrich_profiles,
+    latest_attributes,
+    merge_attributes,
     resolve_organizations,
     resolve_profiles,
 )
@@ -180,7 +181,8 @@ def load_activity(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFr
         F.col("_email_key").alias("key"), "record_no", F.col("export_id").alias("load_id"),
         "first_name", "last_name", "phone_number", F.col("_age").alias("age"), "gender", "race", "zip_code",
     )
-    profiles = enrich_profiles(wh.table_with_load_id("profiles"), people, ts, extra=["load_id"], last_id=last_erased_id(wh))
+    latest = wh.stage(latest_attributes(people, extra=["load_id"]), "people", token)
+    profiles = merge_attributes(wh.table_with_load_id("profiles"), latest, ts, extra=["load_id"], last_id=last_erased_id(wh))
     profiles = wh.write_dimension("profiles", profiles, token)
 
     fact = attach_profile(staged, "_email_key", profiles)
