@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
+
 from carestar.sources.feeds import TIMESHEET, feed_schema
-from carestar.streaming.double_entries import double_entry_warnings, start_double_entry_warnings, warn_of_double_entries
+from carestar.streaming.double_entries import double_entry_warnings, earlier_overlaps, start_double_entry_warnings, warn_of_double_entries
 
 
 def made_up_exports(rng: random.Random, exports: int, entries: int):
@@ -86,3 +88,10 @@ def test_a_repeated_batch_of_several_exports_replaces_its_own_warnings(spark, sc
     for batch_id, found in ((0, exports[:1]), (1, exports[1:]), (1, exports[1:])):
         warn_of_double_entries(batch(found), batch_id, history, output)
     assert sorted(tuple(r) for r in double_entry_warnings(spark, output).collect()) == sorted(expected(exports))
+
+
+def test_many_entries_at_once_are_counted_without_comparing_every_pair():
+    # 200,000 made-up entries that all overlap: 20 billion pairs.
+    start = np.random.default_rng(9).integers(0, 1000, 200_000)
+    count, first = earlier_overlaps(start, start + 1000)
+    assert (count == np.arange(200_000)).all() and (first == 0).all()
