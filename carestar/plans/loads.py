@@ -70,12 +70,13 @@ def _pending(wh: Warehouse, clean: DataFrame, feed: str, exports: DataFrame | No
     A rejected export is tried again, since its file may have been corrected.
 
     Staged once as a written table: the verdict, the accepted rows and the rejection
-    report all read it, instead of re-running the cleaning three times.
+    report all read it, instead of re-running the cleaning three times. ``_row`` tells its
+    rows apart, whatever their numbers.
     """
     rows = clean.join(wh.loaded_exports(feed), "export_id", "left_anti")
     if exports is not None:
         rows = rows.join(exports.select("export_id"), "export_id", "left_semi")
-    return wh.stage(rows, "clean", token)
+    return wh.stage(rows.withColumn("_row", F.monotonically_increasing_id()), "clean", token)
 
 
 def _verdict(rows: DataFrame, feed: str) -> DataFrame:
@@ -95,6 +96,15 @@ def _accepted(rows: DataFrame, verdict: DataFrame) -> DataFrame:
     return _with_verdict(rows, verdict, blocked=False)
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with the ids worked out for each ``_row``.
+
+    Ids are worked out without the long texts of a record, which move between tasks only here.
+    The ids are hashed, so that the records needn't be sorted.
+    """
+    return rows.join(ids.hint("shuffle_hash"), "_row").withColumnRenamed("export_id", "load_id")
+
+
 def _rejections(rows: DataFrame, verdict: DataFrame, feed: str) -> DataFrame:
     bad = _with_verdict(rows.where(F.size("violations") > 0), verdict, blocked=True)
     return bad.select(
@@ -127,21 +137,23 @@ def load_timesheet(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataF
     spark = wh.spark
     ts = _fixed_time(spark, load_time)
     token = wh.new_batch()
-    rows = _pending(wh, C.clean_timesheet(raw), TIMESHEET, exports, token)
+    clean = C.clean_timesheet(raw).select(
+        "record_no", "export_id", "violations", "tags", "collaborated_entity", *C.timesheet_fact_columns())
+    rows = _pending(wh, clean, TIMESHEET, exports, token)
     verdict = _verdict(rows, TIMESHEET)
-    accepted = _accepted(rows, verdict).select(
-        "record_no", "export_id", *C.timesheet_fact_columns(),
-        split_list("tags").alias("_tags"), split_list("collaborated_entity").alias("_entities"),
-    )
-    staged = wh.stage(dense_ids(accepted, ["record_no"], "id", base=wh.max_id("clockify_main", "id")), "staged", token)
+    accepted = _accepted(rows, verdict).drop("violations", "_row")
+    numbered = dense_ids(accepted, ["record_no"], "id", base=wh.max_id("clockify_main", "id"))
+    # Lists take more room than their cells, so they are split after the rows have moved.
+    staged = wh.stage(numbered.withColumns({
+        "tags": split_list("tags"), "collaborated_entity": split_list("collaborated_entity")}), "staged", token)
 
     wh.append("clockify_main", staged.withColumnRenamed("export_id", "load_id"), token)
-    tags = staged.select(F.col("id").alias("row_id"), F.col("export_id").alias("load_id"), F.explode("_tags").alias("tag"))
+    tags = staged.select(F.col("id").alias("row_id"), F.col("export_id").alias("load_id"), F.explode("tags").alias("tag"))
     wh.append("clockify_tags", tags, token)
 
     items = staged.select(
         F.col("id").alias("row_id"), "record_no", F.col("export_id").alias("load_id"),
-        F.posexplode("_entities").alias("position", "name"),
+        F.posexplode("collaborated_entity").alias("position", "name"),
     ).where(F.col("name") != F.lit(""))
     orgs = resolve_organizations(
         wh.table_with_load_id("organizations"), items, COMMUNITY_PARTNER, ts, extra=["load_id"]
@@ -157,15 +169,14 @@ def load_activity(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFr
     spark = wh.spark
     ts = _fixed_time(spark, load_time)
     token = wh.new_batch()
-    rows = _pending(wh, C.clean_activity(raw), ACTIVITY, exports, token)
+    attributes = ("first_name", "last_name", "phone_number", "_age", "gender", "race", "zip_code")
+    clean = C.clean_activity(raw).select(
+        "record_no", "export_id", "violations", "_email_key", "_org_name", *attributes, *C.activity_fact_columns(ts))
+    rows = _pending(wh, clean, ACTIVITY, exports, token)
     verdict = _verdict(rows, ACTIVITY)
     accepted = without_erased(wh, _accepted(rows, verdict))
     staged = dense_ids(
-        accepted.select(
-            "record_no", "export_id", "_email_key", "_org_name",
-            "first_name", "last_name", "phone_number", "_age", "gender", "race", "zip_code",
-            *C.activity_fact_columns(ts),
-        ),
+        accepted.select("_row", "record_no", "export_id", "_email_key", "_org_name", *attributes),
         ["record_no"], "activity_id", base=wh.max_id("mim", "activity_id"),
     )
     staged = wh.stage(staged, "staged", token)
@@ -185,9 +196,8 @@ def load_activity(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFr
     profiles = merge_attributes(wh.table_with_load_id("profiles"), latest, ts, extra=["load_id"], last_id=last_erased_id(wh))
     profiles = wh.write_dimension("profiles", profiles, token)
 
-    fact = attach_profile(staged, "_email_key", profiles)
-    fact = attach_organization(fact, "_org_name", orgs)
-    wh.append("mim", fact.withColumnRenamed("export_id", "load_id"), token)
+    ids = attach_organization(attach_profile(staged, "_email_key", profiles), "_org_name", orgs)
+    wh.append("mim", _with_ids(accepted, ids.select("_row", "activity_id", "profile_id", "organization_id")), token)
     return _finish(wh, token, rows, verdict, ACTIVITY)
 
 
@@ -196,13 +206,13 @@ def load_survey(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFram
     spark = wh.spark
     ts = _fixed_time(spark, load_time)
     token = wh.new_batch()
-    rows = _pending(wh, C.clean_survey(raw), SURVEY, exports, token)
+    clean = C.clean_survey(raw).select(
+        "record_no", "export_id", "violations", "_email_key", "_first_name", "_last_name", *C.survey_fact_columns())
+    rows = _pending(wh, clean, SURVEY, exports, token)
     verdict = _verdict(rows, SURVEY)
     accepted = without_erased(wh, _accepted(rows, verdict))
     staged = dense_ids(
-        accepted.select(
-            "record_no", "export_id", "_email_key", "_first_name", "_last_name", *C.survey_fact_columns()
-        ),
+        accepted.select("_row", "record_no", "export_id", "_email_key", "_first_name", "_last_name"),
         ["record_no"], "response_id", base=wh.max_id("client_satisfaction", "response_id"),
     )
     staged = wh.stage(staged, "staged", token)
@@ -214,8 +224,8 @@ def load_survey(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataFram
     profiles = resolve_profiles(wh.table_with_load_id("profiles"), people, ts, extra=["load_id"], last_id=last_erased_id(wh))
     profiles = wh.write_dimension("profiles", profiles, token)
 
-    fact = attach_profile(staged, "_email_key", profiles)
-    wh.append("client_satisfaction", fact.withColumnRenamed("export_id", "load_id"), token)
+    ids = attach_profile(staged, "_email_key", profiles).select("_row", "response_id", "profile_id")
+    wh.append("client_satisfaction", _with_ids(accepted, ids), token)
     return _finish(wh, token, rows, verdict, SURVEY)
 
 

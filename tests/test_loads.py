@@ -259,3 +259,12 @@ def test_an_erasure_without_its_commit_changes_nothing(spark, data_dir, scratch_
     left = erase_people(later, _requests(spark, 1))
     assert left and all(os.path.isdir(folder) for folder in left)
     assert 1 not in {r.profile_id for r in later.table("profiles").collect()}
+
+
+def test_long_texts_are_written_once_before_the_facts(spark, data_dir, scratch_dir, monkeypatch):
+    wh = new_warehouse(spark, data_dir, os.path.join(scratch_dir, "wh"))
+    stage, staged = wh.stage, []
+    monkeypatch.setattr(wh, "stage", lambda df, name, token: staged.extend(df.columns) or stage(df, name, token))
+    load_feeds(wh, data_dir, ("activity", "survey"), load_time=LOAD_TIME)
+    for text in ("learning_outcome", "topics_of_interest", "medical_needs_met_narrative", "overall_impression"):
+        assert staged.count(text) == 1
