@@ -138,21 +138,18 @@ def staff_hours_by_month(entries: DataFrame) -> DataFrame:
 def duplicate_records(feed: DataFrame, feed_name: str) -> DataFrame:
     """Records equal in every column but record_no and export_id to an earlier record.
 
-    A 64-bit hash of the content is counted first (a narrow column, aggregated before the
-    shuffle); only rows whose hash repeats go through the exact comparison of all columns,
-    so the wide shuffle carries the few copies, not the whole feed. The first record of
-    each group of copies is a partial aggregate too, so a group holding a large share of
-    the feed costs one row per map task; the join back to the copies is the only step
-    that sees such a group whole, and adaptive execution splits its skewed side.
+    Records are compared by a digest of their content, so a feed that is mostly copies moves no
+    texts between tasks. The first record of each group of copies is a partial aggregate, so a
+    group holding a large share of the feed costs one row per map task; the join back to the
+    copies is the only step that sees such a group whole, and adaptive execution splits its
+    skewed side.
     """
     content = [c for c in feed.columns if c not in ("record_no", "export_id")]
-    hashed = feed.withColumn("_h", F.xxhash64(*[F.col(c) for c in content]))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    firsts = candidates.groupBy("_h", *content).agg(F.min("record_no").alias("first_record_no"))
-    on = [candidates["_h"] == firsts["_h"]] + [candidates[c].eqNullSafe(firsts[c]) for c in content]
-    return candidates.join(firsts, on).where(candidates["record_no"] > firsts["first_record_no"]).select(
-        F.lit(feed_name).alias("feed"), candidates["record_no"], candidates["export_id"], firsts["first_record_no"])
+    records = feed.select("record_no", "export_id", X.content_key(content).alias("_content"))
+    firsts = records.groupBy("_content").agg(
+        F.min("record_no").alias("first_record_no"), F.count("*").alias("_n")).where("_n > 1")
+    return records.join(firsts, "_content").where("record_no > first_record_no").select(
+        F.lit(feed_name).alias("feed"), "record_no", "export_id", "first_record_no")
 
 
 def late_records(events: DataFrame, exports: DataFrame, feed_name: str) -> DataFrame:

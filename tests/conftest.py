@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
 
@@ -53,3 +54,15 @@ def small_dir(sample_root) -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="carestar-case-")
+
+
+@pytest.fixture()
+def shuffled_columns(capsys):
+    """A function that names the columns which a DataFrame's plan moves between tasks."""
+    def columns(df) -> set[str]:
+        capsys.readouterr()
+        df.explain("formatted")
+        moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]\n", capsys.readouterr().out)
+        return {name.split("#")[0].strip() for names in moved for name in names.split(",")}
+
+    return columns

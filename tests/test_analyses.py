@@ -137,3 +137,11 @@ def test_narrative_themes_count_every_explanation(spark):
     assert sum(r.explanations for r in found) == 8 and abs(sum(r.share for r in found) - 2) < 1e-9
     assert {r.explanations for r in found} == {2}
     assert narrative_themes(df.limit(0), stager(spark, "themes")).count() == 0
+
+
+def test_copies_of_records_are_found_without_moving_their_texts(spark, shuffled_columns):
+    rows = [(1, 1, "a", None), (2, 1, "a", ""), (3, 2, "a", None), (4, 2, None, "a"), (5, 3, "a", None), (6, 3, "a1:b", "c"), (7, 3, "a", "b1:c")]
+    found = A.duplicate_records(spark.createDataFrame(rows, "record_no long, export_id long, description string, task string"), "timesheet")
+    assert sorted(found.collect()) == [("timesheet", 3, 2, 1), ("timesheet", 5, 3, 1)]
+    moved = shuffled_columns(found)
+    assert "record_no" in moved and not moved & {"description", "task"}
