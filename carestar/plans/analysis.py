@@ -188,7 +188,8 @@ def overlapping_entries(entries: DataFrame, stage: Callable[[DataFrame], DataFra
     """
     content = [c for c in entries.columns if c not in ("record_no", "export_id")]
     start, end = (P.combine_date_time(X.null_tokens(f"{side}_date"), X.null_tokens(f"{side}_time")) for side in ("start", "end"))
-    spans = stage(entries.select(content).distinct().select(
+    cells = ("email", "start_date", "start_time", "end_date", "end_time")
+    spans = stage(entries.select(*cells, X.content_key(content).alias("_content")).distinct().select(
         F.lower(X.strip("email")).alias("staff_email"), start.alias("_start"), end.alias("_end"),
     ).where("staff_email is not null and _start < _end").withColumn("_day", F.to_date("_start")))
 

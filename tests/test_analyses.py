@@ -145,3 +145,15 @@ def test_copies_of_records_are_found_without_moving_their_texts(spark, shuffled_
     assert sorted(found.collect()) == [("timesheet", 3, 2, 1), ("timesheet", 5, 3, 1)]
     moved = shuffled_columns(found)
     assert "record_no" in moved and not moved & {"description", "task"}
+
+
+def test_overlapping_entries_move_no_descriptions(spark, shuffled_columns):
+    day = ("01/02/2024", "09:00:00 AM", "01/02/2024", "10:00:00 AM")
+    rows = [(1, 1, "a@staff.example", *day, "visit"), (2, 1, "a@staff.example", *day, "call"), (3, 2, "a@staff.example", *day, "call")]
+    df = spark.createDataFrame(
+        rows, "record_no long, export_id long, email string, start_date string, start_time string, end_date string, end_time string, description string")
+    staged = []
+    found = A.overlapping_entries(df, lambda spans: staged.append(spans) or spans).collect()
+    assert [(r.entries, r.excess_hours) for r in found] == [(2, 1.0)]
+    moved = shuffled_columns(staged[0])
+    assert "email" in moved and "description" not in moved
