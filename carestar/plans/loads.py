@@ -29,7 +29,7 @@ from carestar.operators.dimensions import (
     resolve_organizations,
     resolve_profiles,
 )
-from carestar.operators.keys import dense_ids
+from carestar.operators.keys import attach_ids, dense_ids
 from carestar.plans import cleaning as C
 from carestar.plans.erasure import last_erased_id, without_erased
 from carestar.plans.warehouse import Warehouse
@@ -141,13 +141,15 @@ def load_timesheet(wh: Warehouse, raw: DataFrame, load_time=None, exports: DataF
         "record_no", "export_id", "violations", "tags", "collaborated_entity", *C.timesheet_fact_columns())
     rows = _pending(wh, clean, TIMESHEET, exports, token)
     verdict = _verdict(rows, TIMESHEET)
-    accepted = _accepted(rows, verdict).drop("violations", "_row")
-    numbered = dense_ids(accepted, ["record_no"], "id", base=wh.max_id("clockify_main", "id"))
-    # Lists take more room than their cells, so they are split after the rows have moved.
-    staged = wh.stage(numbered.withColumns({
-        "tags": split_list("tags"), "collaborated_entity": split_list("collaborated_entity")}), "staged", token)
-
-    wh.append("clockify_main", staged.withColumnRenamed("export_id", "load_id"), token)
+    accepted = _accepted(rows, verdict).drop("violations").where("record_no is not null")
+    ids = wh.stage(dense_ids(
+        accepted.select("_row", "record_no"), ["record_no"], "id", base=wh.max_id("clockify_main", "id")), "ids", token)
+    numbered = attach_ids(accepted, ids, "_row", "id", lambda df, name: wh.stage(df, name, token))
+    wh.append("clockify_main", numbered.withColumnRenamed("export_id", "load_id"), token)
+
+    staged = wh.stage(numbered.select(
+        "id", "record_no", "export_id", split_list("tags").alias("tags"),
+        split_list("collaborated_entity").alias("collaborated_entity")), "staged", token)
     tags = staged.select(F.col("id").alias("row_id"), F.col("export_id").alias("load_id"), F.explode("tags").alias("tag"))
     wh.append("clockify_tags", tags, token)
 

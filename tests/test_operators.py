@@ -15,7 +15,7 @@ import pytest
 from carestar.operators.dimensions import enrich_profiles, resolve_organizations, resolve_profiles
 from carestar.operators.dimensions import attach_profile
 from carestar.operators.graph import connected_components
-from carestar.operators.keys import dense_ids
+from carestar.operators.keys import attach_ids, dense_ids
 from carestar.session import stager
 from carestar.sources.feeds import ORGANIZATION_SCHEMA, PROFILE_SCHEMA
 
@@ -32,6 +32,31 @@ def test_dense_ids_match_a_global_numbering(spark):
     assert {r.k: r.id for r in got} == expected
 
 
+@pytest.mark.parametrize("in_order", [True, False])
+def test_attached_ids_are_those_given_row_by_row(spark, in_order):
+    rng = random.Random(3)
+    rows = [n for n in range(6_000) if not 2_500 < n < 2_900]  # a gap as a rejected export leaves it
+    numbers = list(range(101, 101 + len(rows)))
+    if not in_order:
+        rng.shuffle(numbers)
+    ids = dict(zip(rows, numbers))
+    stage = stager(spark, "ids")
+    df = stage(spark.createDataFrame([(n, f"text {n}") for n in rows], "n long, text string"))
+    given = stage(spark.createDataFrame(list(ids.items()), "n long, id long"))
+    got = attach_ids(df, given, "n", "id", stage)
+    assert got.columns == ["n", "text", "id"]
+    assert sorted(got.collect()) == [(n, f"text {n}", ids[n]) for n in rows]
+
+
+def test_rows_in_order_get_their_ids_without_moving(spark, shuffled_columns):
+    stage = stager(spark, "ids")
+    df = stage(spark.range(50_000).select(F.col("id").alias("n"), F.concat(F.lit("text "), "id").alias("text")))
+    given = stage(df.select("n", (F.col("n") + 7).alias("id")))
+    got = attach_ids(df, given, "n", "id", stage)
+    assert got.where("id = n + 7").count() == 50_000
+    assert "text" not in shuffled_columns(got)
+
+
 def test_dense_ids_empty_input(spark):
     df = spark.createDataFrame([], "k long")
     assert dense_ids(df, ["k"], "id").count() == 0
